@@ -17,7 +17,9 @@ from estatelens.operators import history, market, outliers, profiling, segments,
 from estatelens.operators.quality import flag_counts
 from estatelens.operators.rates import monthly_rate_mean as _monthly_rate_mean
 from estatelens.operators.rates import weekly_rate_series as _weekly_rate_series
+from estatelens.plans import jobs
 from estatelens.plans.chain import Chain, listing_chain, sold_chain
+from estatelens.sources import feed
 from estatelens.sources import manifest
 from estatelens.sources.districts import district_boundaries as _district_boundaries
 from estatelens.sources.tables import Tables, read_table
@@ -92,13 +94,13 @@ def distinct_property_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combine_listing_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The combined residential listing table."""
-    return listing_chain(spark, tables_dir).residential
+    """Write and return the combined residential listing table."""
+    return jobs.run_combine(spark, tables_dir, "listing").table
 
 
 def combine_sold_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The combined residential sold table."""
-    return sold_chain(spark, tables_dir).residential
+    """Write and return the combined residential sold table."""
+    return jobs.run_combine(spark, tables_dir, "sold").table
 
 
 # Raw profiles.
@@ -124,14 +126,20 @@ def numeric_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.numeric_distribution(sold_chain(spark, tables_dir).residential, KEY_MEASURES)
 
 
+def _validate(spark, tables_dir, dataset):
+    comb = jobs.run_combine(spark, tables_dir, dataset)
+    base = comb.path.rsplit("/", 1)[0]
+    return jobs.run_validate(spark, dataset, combined_dir=base, out_dir=base).reports["missing_report"]
+
+
 def validate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing-value report of the combined listing table."""
-    return profiling.missing_value_report(listing_chain(spark, tables_dir).residential)
+    """Missing-value report of the combined listing table; writes the validated copy."""
+    return _validate(spark, tables_dir, "listing")
 
 
 def validate_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing-value report of the combined sold table."""
-    return profiling.missing_value_report(sold_chain(spark, tables_dir).residential)
+    """Missing-value report of the combined sold table; writes the validated copy."""
+    return _validate(spark, tables_dir, "sold")
 
 
 # Rates.
@@ -144,12 +152,20 @@ def monthly_rate_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _monthly_rate_mean(_weekly_rate_series(read_table(spark, tables_dir, "weekly_rates")))
 
 
+def _enriched_job(spark, tables_dir, dataset):
+    comb = jobs.run_combine(spark, tables_dir, dataset)
+    base = comb.path.rsplit("/", 1)[0]
+    return jobs.run_enrich(spark, tables_dir, dataset, comb.table, base)
+
+
 def enrich_sold_with_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sold_chain(spark, tables_dir).enriched
+    """Write and return combined sales with the CloseDate month's mortgage rate."""
+    return _enriched_job(spark, tables_dir, "sold").table
 
 
 def enrich_listings_with_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listing_chain(spark, tables_dir).enriched
+    """Write and return combined listings with the listing month's mortgage rate."""
+    return _enriched_job(spark, tables_dir, "listing").table
 
 
 def rate_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,12 +182,19 @@ def rate_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Cleaning.
 
+def _cleaned_job(spark, tables_dir, dataset):
+    enr = _enriched_job(spark, tables_dir, dataset)
+    return jobs.run_clean(spark, dataset, enr.table, enr.path.rsplit("/", 1)[0])
+
+
 def clean_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sold_chain(spark, tables_dir).cleaned
+    """Write and return the cleaned sold table (typed dates, eleven flags)."""
+    return _cleaned_job(spark, tables_dir, "sold").table
 
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listing_chain(spark, tables_dir).cleaned
+    """Write and return the cleaned listing table (typed dates, eleven flags)."""
+    return _cleaned_job(spark, tables_dir, "listing").table
 
 
 def cleaning_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,6 +434,13 @@ def sold_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the newest landed version of each listing into the current-state
+    table and return that table."""
+    incoming = latest_listing_versions(spark, tables_dir)
+    return jobs.run_latest_state(spark, tables_dir, incoming=incoming).table
+
+
+def latest_listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing key's newest landed version among the chosen listing files."""
     ch = listing_chain(spark, tables_dir)
     value_cols = [c for c in LISTING_FIELDS if c != "ListingKey" and c in ch.combined.layout]
@@ -426,3 +456,30 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     cities = t["listing_extract"].select("City").unionAll(t["sold_extract"].select("City"))
     return history.city_name_variants(cities)
+
+
+# Feed pages.
+
+def feed_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed feed page: parsed, holding records, followed by more pages."""
+    return feed.page_audit(read_table(spark, tables_dir, "feed_pages"))
+
+
+def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record of every parseable feed page."""
+    return feed.feed_records(read_table(spark, tables_dir, "feed_pages"))
+
+
+FEED_MONTH = "202605"
+
+
+def extract_listing_month(spark: SparkSession, tables_dir: str, month: str = FEED_MONTH) -> DataFrame:
+    """Replace one month's listing extract partition from the feed pages."""
+    pages = read_table(spark, tables_dir, "feed_pages")
+    return jobs.run_extract_month(spark, pages, "listing", month).table
+
+
+def extract_sold_month(spark: SparkSession, tables_dir: str, month: str = FEED_MONTH) -> DataFrame:
+    """Replace one month's sold extract partition from the feed pages."""
+    pages = read_table(spark, tables_dir, "feed_pages")
+    return jobs.run_extract_month(spark, pages, "sold", month).table
