@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions import floor_days_between, parse_date, parse_number, pct, safe_ratio, year_month
+from estatelens.functions.measures import measure
 from estatelens.operators.segments import median_of
 
 
 def monthly_market_summary(clean: DataFrame, monthly_rates: DataFrame) -> DataFrame:
-    price = parse_number("ClosePrice")
+    price = measure(clean, "ClosePrice")
     g = (clean.filter(F.col("close_yrmo").isNotNull()).groupBy("close_yrmo").agg(
         F.count(F.lit(1)).alias("sales"),
         median_of(price).alias("median_close_price"),
         median_of(F.col("price_per_sqft")).alias("median_price_per_sqft"),
-        median_of(parse_number("DaysOnMarket")).alias("median_days_on_market")))
+        median_of(measure(clean, "DaysOnMarket")).alias("median_days_on_market")))
     r = monthly_rates.withColumnRenamed("year_month", "close_yrmo")
     return g.join(F.broadcast(r), "close_yrmo", "left")
 
@@ -31,7 +32,7 @@ def county_month_trend(clean: DataFrame) -> DataFrame:
     g = (clean.filter(F.col("CountyOrParish").isNotNull() & F.col("close_yrmo").isNotNull())
          .groupBy("CountyOrParish", "close_yrmo")
          .agg(F.count(F.lit(1)).alias("sales"),
-              median_of(parse_number("ClosePrice")).alias("median_close_price")))
+              median_of(measure(clean, "ClosePrice")).alias("median_close_price")))
     w = Window.partitionBy("CountyOrParish").orderBy("close_yrmo")
     prev_key = F.date_format(F.add_months(F.to_date("close_yrmo", "yyyy-MM"), -1), "yyyy-MM")
     prev = F.when(F.lag("close_yrmo").over(w) == prev_key, F.lag("median_close_price").over(w))
@@ -42,12 +43,12 @@ def county_month_trend(clean: DataFrame) -> DataFrame:
 
 
 def district_price_summary(clean: DataFrame) -> DataFrame:
-    price = parse_number("ClosePrice")
+    price = measure(clean, "ClosePrice")
     return (clean.filter(F.col("SchoolDistrictName").isNotNull()).groupBy("SchoolDistrictName").agg(
         F.count(price).alias("count"),
         median_of(price).alias("median_close_price"),
         median_of(F.col("price_per_sqft")).alias("median_price_per_sqft"),
-        median_of(parse_number("DaysOnMarket")).alias("median_days_on_market"),
+        median_of(measure(clean, "DaysOnMarket")).alias("median_days_on_market"),
         median_of(F.col("price_ratio")).alias("median_price_ratio")))
 
 
@@ -57,7 +58,7 @@ def office_volumes(clean: DataFrame, keys: list[str]) -> DataFrame:
         cond = cond & F.col(k).isNotNull()
     return (clean.filter(cond).groupBy(*keys, "ListOfficeName")
             .agg(F.count(F.lit(1)).alias("sales"),
-                 F.coalesce(F.sum(parse_number("ClosePrice")), F.lit(0.0)).alias("volume")))
+                 F.coalesce(F.sum(measure(clean, "ClosePrice")), F.lit(0.0)).alias("volume")))
 
 
 def office_sales_share(clean: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def top_offices_by_volume(clean: DataFrame, k: int = 5) -> DataFrame:
 
 def postal_code_summary(clean: DataFrame) -> DataFrame:
     pc = F.trim(F.col("PostalCode"))
-    price = parse_number("ClosePrice")
+    price = measure(clean, "ClosePrice")
     return (clean.withColumn("_pc", pc).filter(F.col("_pc").rlike("^[0-9]{5}$"))
             .groupBy(F.col("_pc").alias("PostalCode"))
             .agg(F.count(F.lit(1)).alias("sales"), median_of(price).alias("median_close_price"),
@@ -90,7 +91,7 @@ def postal_code_summary(clean: DataFrame) -> DataFrame:
 def approx_postal_percentiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """p10, p50, p90 of sale price per postal code from a bounded-size sketch."""
     pc = F.trim(F.col("PostalCode"))
-    price = parse_number("ClosePrice")
+    price = measure(clean, "ClosePrice")
     q = F.percentile_approx(price, F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)), accuracy)
     return (clean.withColumn("_pc", pc).filter(F.col("_pc").rlike("^[0-9]{5}$"))
             .groupBy(F.col("_pc").alias("PostalCode"))
@@ -100,7 +101,7 @@ def approx_postal_percentiles(clean: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def price_reduction_summary(clean: DataFrame) -> DataFrame:
-    lp, olp = parse_number("ListPrice"), parse_number("OriginalListPrice")
+    lp, olp = measure(clean, "ListPrice"), measure(clean, "OriginalListPrice")
     both = F.coalesce((lp > 0) & (olp > 0), F.lit(False))
     reduced = both & F.coalesce(lp < olp, F.lit(False))
     cut = F.when(reduced, 100.0 * (olp - lp) / olp)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.fields import IQR_MULTIPLIER, KEY_MEASURES
-from estatelens.functions import parse_number
+from estatelens.functions.measures import measure
 
 
 def iqr_fences(df: DataFrame, fields=KEY_MEASURES, k: float = IQR_MULTIPLIER) -> DataFrame:
@@ -22,7 +22,7 @@ def iqr_fences(df: DataFrame, fields=KEY_MEASURES, k: float = IQR_MULTIPLIER) ->
 
     A single aggregate computes every field's quartiles in one pass.
     """
-    aggs = [F.percentile(parse_number(f), F.array(F.lit(0.25), F.lit(0.75))).alias(f)
+    aggs = [F.percentile(measure(df, f), F.array(F.lit(0.25), F.lit(0.75))).alias(f)
             for f in fields]
     wide = df.agg(*aggs)
     rows = F.inline(F.array(*[
@@ -41,7 +41,7 @@ def collect_fences(fences: DataFrame) -> dict:
 
 def add_outlier_flags(df: DataFrame, fences: dict, fields=KEY_MEASURES) -> DataFrame:
     """Add invalid_flag, ``<field>_outlier_flag`` per field and any_outlier_flag."""
-    price, area, dom = (parse_number(c) for c in ("ClosePrice", "LivingArea", "DaysOnMarket"))
+    price, area, dom = (measure(df, c) for c in ("ClosePrice", "LivingArea", "DaysOnMarket"))
     invalid = (F.coalesce(price <= 0, F.lit(False)) | F.coalesce(area <= 0, F.lit(False))
                | F.coalesce(dom < 0, F.lit(False)))
     out = df.withColumn("invalid_flag", invalid)
@@ -49,7 +49,7 @@ def add_outlier_flags(df: DataFrame, fences: dict, fields=KEY_MEASURES) -> DataF
     for f in fields:
         name = f"{f}_outlier_flag"
         lo, hi = fences.get(f, (None, None))
-        v = parse_number(f)
+        v = measure(df, f)
         if lo is None or hi is None:
             flag = F.lit(False)
         else:

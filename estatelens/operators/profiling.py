@@ -1,7 +1,9 @@
 """Data profiles: missing values, numeric spread, property types, parse failures.
 
-Each report is one aggregate pass: per-column measures are computed side by
-side in a single ``agg`` and unpivoted afterwards, so the table is read once.
+Each report reads its table once. Per-column profiles unpivot every row into
+(column, value) pairs inside the scan stage and aggregate by column name:
+partial aggregation reduces each task to one row per column before the
+shuffle, and the generated code stays small however wide the table is.
 """
 
 from __future__ import annotations
@@ -18,29 +20,26 @@ def _unpivot(wide: DataFrame, structs: list[Column]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
+def column_values(df: DataFrame, cols) -> DataFrame:
+    """Every (column name, text value) pair of the listed columns."""
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("v")) for c in cols])))
+
+
 def null_counts(df: DataFrame, columns=None) -> DataFrame:
     """Per column: rows, SQL nulls and non-null missing-value tokens."""
     cols = columns or df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_if(F.col(c).isNotNull() & clean_text(c).isin(MISSING_TOKENS)).alias(f"_t{i}"))
-    wide = df.agg(*aggs)
-    return _unpivot(wide, [F.struct(F.lit(c).alias("column"), F.col("_rows").alias("rows"),
-                                    F.col(f"_n{i}").alias("null_count"),
-                                    F.col(f"_t{i}").alias("token_count"))
-                           for i, c in enumerate(cols)])
+    v = F.col("v")
+    return (column_values(df, cols).groupBy("column")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(v.isNull()).alias("null_count"),
+                 F.count_if(v.isNotNull() & clean_text(v).isin(MISSING_TOKENS)).alias("token_count")))
 
 
 def missing_value_report(df: DataFrame, threshold: float = MISSING_THRESHOLD_PCT) -> DataFrame:
     """Per column: missing count, its share rounded half-even to 2 places and
     whether that rounded share is above ``threshold``; most missing first."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count_if(is_missing(c)).alias(f"_m{i}") for i, c in enumerate(cols)]
-    wide = df.agg(*aggs)
-    long = _unpivot(wide, [F.struct(F.lit(c).alias("column"), F.col(f"_m{i}").alias("null_count"),
-                                    F.col("_rows").alias("rows")) for i, c in enumerate(cols)])
+    long = (column_values(df, df.columns).groupBy("column")
+            .agg(F.count_if(is_missing(F.col("v"))).alias("null_count"), F.count(F.lit(1)).alias("rows")))
     share = F.bround(F.try_divide(F.col("null_count") * 100.0, F.col("rows").cast("double")), 2)
     return (long.select("column", F.col("null_count").cast("bigint").alias("null_count"),
                         share.alias("null_pct"))

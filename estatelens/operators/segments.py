@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelens.functions import nan_to_null, parse_number
+from estatelens.functions import nan_to_null
+from estatelens.functions.measures import measure
 
 APPROX_ACCURACY = 10000
 
@@ -22,14 +23,14 @@ def median_of(c: Column, exact: bool = True, accuracy: int = APPROX_ACCURACY) ->
     return nan_to_null(F.percentile_approx(c, F.lit(0.5), accuracy).cast("double"))
 
 
-def segment_measures(exact: bool = True) -> list[Column]:
+def segment_measures(df: DataFrame, exact: bool = True) -> list[Column]:
     """count of non-null ClosePrice and four medians."""
-    price = parse_number("ClosePrice")
+    price = measure(df, "ClosePrice")
     return [
         F.count(price).alias("count"),
         median_of(price, exact).alias("median_close_price"),
         median_of(F.col("price_per_sqft"), exact).alias("median_price_per_sqft"),
-        median_of(parse_number("DaysOnMarket"), exact).alias("median_days_on_market"),
+        median_of(measure(df, "DaysOnMarket"), exact).alias("median_days_on_market"),
         median_of(F.col("price_ratio"), exact).alias("median_price_ratio"),
     ]
 
@@ -39,7 +40,7 @@ def segment_summary(metrics: DataFrame, keys: list[str], exact: bool = True) ->
     cond = None
     for k in keys:
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    return metrics.filter(cond).groupBy(*keys).agg(*segment_measures(exact))
+    return metrics.filter(cond).groupBy(*keys).agg(*segment_measures(metrics, exact))
 
 
 def segment_by_type(metrics: DataFrame, exact: bool = True) -> DataFrame:

@@ -13,9 +13,9 @@ operations:
    that reach the cell's west side: a ray cast east from a point in the cell
    can only cross those, and any edge through the point is among them.
 3. The cell table (one row per cell) is joined to the points on the cell key.
-   It is broadcast when its measured size is below ``broadcast_limit_bytes``;
-   otherwise both sides shuffle on the cell key and adaptive execution splits
-   hot cells.
+   Its size is measured first; below ``broadcast_limit_bytes`` it is gathered
+   once and broadcast, otherwise both sides shuffle on the cell key and
+   adaptive execution splits hot cells.
 4. Per row, array lambdas count ray crossings per part (odd means inside) and
    test the on-edge case. No row id and no shuffle of the point rows are
    needed on the broadcast path, and every input row is kept.
@@ -126,17 +126,31 @@ def index_bytes(index: DataFrame) -> int:
     return edges * EDGE_BYTES + (n["c"] or 0) * 64
 
 
+def prepared_index(boundaries: DataFrame, cell: float = DEFAULT_CELL_DEGREES,
+                   broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> tuple[DataFrame, bool]:
+    """The cell index and whether it is small enough to broadcast.
+
+    A small index is gathered once into a local relation, so every later use
+    broadcasts it without recomputing the polygon work.
+    """
+    index = cell_index(boundaries, cell)
+    if index_bytes(index) > broadcast_limit_bytes:
+        return index, False
+    spark = boundaries.sparkSession
+    return spark.createDataFrame(index.collect(), index.schema), True
+
+
 def assign_districts(df: DataFrame, boundaries: DataFrame, lon: str = "_lon", lat: str = "_lat",
                      cell: float = DEFAULT_CELL_DEGREES,
-                     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
+                     index: tuple[DataFrame, bool] | None = None) -> DataFrame:
     """Add ``district_matches`` (array of matching feature_id and
     SchoolDistrictName, empty when none) and ``on_district_boundary``.
 
     ``lon`` and ``lat`` name double columns already present in ``df``.
     Every input row is kept exactly once.
     """
-    index = cell_index(boundaries, cell)
-    small = index_bytes(index) <= broadcast_limit_bytes
+    index, small = index or prepared_index(boundaries, cell, broadcast_limit_bytes)
     cx, cy = cell_of(F.col(lon), F.col(lat), cell)
     keyed = df.withColumn("_cx", cx).withColumn("_cy", cy)
     right = index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")

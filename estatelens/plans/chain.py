@@ -17,8 +17,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelens.fields import CLEANING_FLAGS
+from estatelens.functions.measures import drop_typed
 from estatelens.operators import combine as combine_ops
-from estatelens.operators import features, outliers, quality, rates
+from estatelens.operators import features, outliers, quality, rates, spatial
 from estatelens.sources.districts import district_boundaries
 from estatelens.sources.tables import Tables
 
@@ -64,26 +65,42 @@ class Chain:
     def boundaries(self) -> DataFrame:
         return district_boundaries(self.tables["school_districts"])
 
+    @cached_property
+    def district_index(self):
+        return spatial.prepared_index(self.boundaries)
+
+    @cached_property
+    def metrics_typed(self) -> DataFrame:
+        """``metrics`` plus hidden parsed measures for the later stages."""
+        return features.with_districts(features.engineer_metrics(self.cleaned), self.boundaries,
+                                       index=self.district_index)
+
     @cached_property
     def metrics(self) -> DataFrame:
         """Cleaned sales with metrics and SchoolDistrictName, one row per match."""
-        return features.with_districts(features.engineer_metrics(self.cleaned), self.boundaries)
+        return drop_typed(self.metrics_typed)
 
     @cached_property
     def fences(self) -> DataFrame:
-        return outliers.iqr_fences(self.metrics)
+        return outliers.iqr_fences(self.metrics_typed)
 
     @cached_property
     def fence_values(self) -> dict:
         return outliers.collect_fences(self.fences)
 
+    @cached_property
+    def flagged_typed(self) -> DataFrame:
+        return outliers.add_outlier_flags(self.metrics_typed, self.fence_values)
+
     @cached_property
     def flagged(self) -> DataFrame:
-        return outliers.add_outlier_flags(self.metrics, self.fence_values)
+        """All metrics rows with invalid and outlier flags."""
+        return drop_typed(self.flagged_typed)
 
     @cached_property
     def clean_split(self) -> DataFrame:
-        return outliers.clean_subset(self.flagged)
+        """Rows with neither an invalid nor an outlier flag (typed measures kept)."""
+        return outliers.clean_subset(self.flagged_typed)
 
     def cleaning_flags(self) -> list[str]:
         return list(CLEANING_FLAGS)

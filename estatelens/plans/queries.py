@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estatelens.fields import (CLEANING_FLAGS, DATE_FIELDS, EXTRACT_TABLES, KEY_MEASURES,
                                LISTING_FIELDS)
 from estatelens.functions import file_month, parse_number, pct
+from estatelens.functions.measures import measure
 from estatelens.operators import history, market, outliers, profiling, segments, spatial
 from estatelens.operators.quality import flag_counts
 from estatelens.operators.rates import monthly_rate_mean as _monthly_rate_mean
@@ -202,7 +203,7 @@ def cleaning_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     chains = _chains(spark, tables_dir)
     lst = flag_counts(chains["listing"].cleaned, CLEANING_FLAGS)
     sold = flag_counts(chains["sold"].cleaned, CLEANING_FLAGS)
-    inv = flag_counts(chains["sold"].flagged, ["invalid_flag"])
+    inv = flag_counts(chains["sold"].flagged_typed, ["invalid_flag"])
     return _union_by_dataset({"listing": lst, "sold": sold}).unionByName(
         inv.select(F.lit("sold").alias("dataset"), *inv.columns))
 
@@ -217,7 +218,8 @@ def _points(spark, tables_dir) -> tuple[DataFrame, Chain]:
     ch = sold_chain(spark, tables_dir)
     pts = ch.residential.select("ListingKey", parse_number("Longitude").alias("Longitude"),
                                 parse_number("Latitude").alias("Latitude"))
-    return spatial.assign_districts(pts, ch.boundaries, lon="Longitude", lat="Latitude"), ch
+    return spatial.assign_districts(pts, ch.boundaries, lon="Longitude", lat="Latitude",
+                                    index=ch.district_index), ch
 
 
 def point_in_district(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,16 +279,18 @@ def sold_outlier_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_by_type(sold_chain(spark, tables_dir).metrics)
+    """Sales summary per (PropertyType, PropertySubType), flagged rows included."""
+    return segments.segment_by_type(sold_chain(spark, tables_dir).metrics_typed)
 
 
 def segment_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_by_county(sold_chain(spark, tables_dir).metrics)
+    """Counties ranked by median sale price, flagged rows included."""
+    return segments.segment_by_county(sold_chain(spark, tables_dir).metrics_typed)
 
 
 def approx_segment_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """County segments with sketch-based medians for very large inputs."""
-    return segments.segment_by_county(sold_chain(spark, tables_dir).metrics, exact=False)
+    return segments.segment_by_county(sold_chain(spark, tables_dir).metrics_typed, exact=False)
 
 
 def iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,7 +301,7 @@ def outlier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fences, rows outside them and their share of all rows, per measure."""
     ch = sold_chain(spark, tables_dir)
     flags = [f"{f}_outlier_flag" for f in KEY_MEASURES]
-    counts = flag_counts(ch.flagged, flags).withColumn(
+    counts = flag_counts(ch.flagged_typed, flags).withColumn(
         "field", F.regexp_replace("flag", "_outlier_flag$", ""))
     return (ch.fences.join(counts, "field")
             .select("field", "lower", "upper", F.col("true_count").alias("flagged"),
@@ -309,10 +313,11 @@ def before_after_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ch = sold_chain(spark, tables_dir)
     keep = ~F.col("invalid_flag") & ~F.col("any_outlier_flag")
     aggs = [F.count(F.lit(1)).alias("rows_before"), F.count_if(keep).alias("rows_after")]
+    ft = ch.flagged_typed
     for i, f in enumerate(KEY_MEASURES):
-        v = parse_number(f)
+        v = measure(ft, f)
         aggs += [segments.median_of(v).alias(f"_b{i}"), segments.median_of(F.when(keep, v)).alias(f"_a{i}")]
-    wide = ch.flagged.agg(*aggs)
+    wide = ft.agg(*aggs)
     long = wide.select("rows_before", "rows_after", F.inline(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f"_b{i}").alias("median_before"),
                  F.col(f"_a{i}").alias("median_after")) for i, f in enumerate(KEY_MEASURES)])))
@@ -330,7 +335,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = {}
     n["union"] = ch.union.agg(F.count(F.lit(1)).alias("n"),
                               F.count_if(F.col("PropertyType") == "Residential").alias("r")).first()
-    metrics_rows = ch.metrics.count()
+    metrics_rows = ch.metrics_typed.count()
     clean_rows = ch.clean_split.count()
     union_rows, comb_rows = n["union"]["n"], n["union"]["r"]
     w = {"union": len(ch.union.columns), "combined": len(ch.residential.columns),

@@ -2,7 +2,7 @@
 
 All output goes under a folder the caller passes; ``work_folder`` derives a
 default from the session's ``spark.checkpoint.dir``, the shared location a
-cluster names for lineage cuts, and refuses to guess when it is unset.
+cluster names for lineage cuts, or else from ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """``<spark.checkpoint.dir>/estatelens/<name>``."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set; pass an output folder explicitly")
+    """``<spark.checkpoint.dir>/estatelens/<name>`` (the warehouse folder when
+    no checkpoint folder is configured)."""
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return posixpath.join(base.rstrip("/"), "estatelens", name)
 
 
