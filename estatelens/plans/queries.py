@@ -488,3 +488,15 @@ def extract_sold_month(spark: SparkSession, tables_dir: str, month: str = FEED_M
     """Replace one month's sold extract partition from the feed pages."""
     pages = read_table(spark, tables_dir, "feed_pages")
     return jobs.run_extract_month(spark, pages, "sold", month).table
+
+
+# Valuation.
+
+def sale_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on clean residential sales; estimate a sale price for the newest
+    version of every residential listing."""
+    from estatelens.operators import valuation
+    sold = sold_chain(spark, tables_dir)
+    model = valuation.train(sold.clean_split)
+    listings = latest_listing_versions(spark, tables_dir).filter(F.col("PropertyType") == "Residential")
+    return valuation.estimate(model, listings)
