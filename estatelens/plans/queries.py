@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from estatelens.fields import (CLEANING_FLAGS, DATE_FIELDS, EXTRACT_TABLES, KEY_MEASURES,
                                LISTING_FIELDS)
 from estatelens.functions import file_month, parse_number, pct
-from estatelens.functions.measures import measure
+from estatelens.functions.measures import drop_typed, measure
 from estatelens.operators import history, market, outliers, profiling, segments, spatial
 from estatelens.operators.quality import flag_counts
 from estatelens.operators.rates import monthly_rate_mean as _monthly_rate_mean
@@ -340,7 +340,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     union_rows, comb_rows = n["union"]["n"], n["union"]["r"]
     w = {"union": len(ch.union.columns), "combined": len(ch.residential.columns),
          "enriched": len(ch.enriched.columns), "cleaned": len(ch.cleaned.columns),
-         "metrics": len(ch.metrics.columns), "clean": len(ch.clean_split.columns)}
+         "metrics": len(ch.metrics.columns), "clean": len(drop_typed(ch.clean_split).columns)}
     rows = [("combine", union_rows, comb_rows, w["union"], w["combined"]),
             ("enrich", comb_rows, comb_rows, w["combined"], w["enriched"]),
             ("clean", comb_rows, comb_rows, w["enriched"], w["cleaned"]),
