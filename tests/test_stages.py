@@ -102,6 +102,8 @@ def test_cleaning_flags_never_null(spark):
 
 
 def pages_df(spark):
+    # Feed pages made up for the test: a good page, a page cut off mid-text,
+    # a rerun page and a throttled error reply.
     rec = lambda k, d: {"ListingKey": k, "MlsStatus": "Closed", "CloseDate": d, "ClosePrice": 500000,
                         "ViewYN": True, "PoolPrivateYN": None, "ListAgentEmail": "made-up@example.invalid"}
     good = json.dumps({"value": [rec("1", "2026-05-03"), rec("2", "2026-06-01"), rec("3", "2026-05-31")],
