@@ -140,7 +140,7 @@ def run_extract_month(spark: SparkSession, pages: DataFrame, dataset: str, month
     rows = feed.extract_month(mine, dataset, month)
     path = posixpath.join(base, f"{dataset}_feed_extract")
     m = replace_partition(rows, path, "month")
-    table = spark.read.parquet(path).filter(F.col("month") == month)
+    table = spark.read.schema(rows.schema).parquet(path).filter(F.col("month") == month)
     return JobResult(table, path, {"records_exported": m["rows"]})
 
 
