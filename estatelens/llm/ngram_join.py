@@ -28,8 +28,8 @@ WORDS, PERCENT = 5, 75
 #: least: of 40 draws that agree with a chance of 0.75 or more, fewer than 13
 #: agree once in 10**8 pairs.
 SKETCH, SHARED = 40, 13
-#: Hubs that the rows of a column meet, round by round.
-HUBS = (2, 8, 24)
+#: Hubs that the rows of a column meet, round by round, if it has more than a few rows.
+HUBS, FEW = (2, 8, 24), 16
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -93,32 +93,44 @@ def rare_columns(rows: DataFrame) -> DataFrame:
     return rare.join(several, "column")
 
 
-def _open_pairs(columns: DataFrame, labels: DataFrame, hubs: int) -> DataFrame:
-    """Pairs (a, b) of one column, similar enough in size, whose components differ.
-
-    With ``hubs``, each row meets that many rows of its most frequent column;
-    with 0, all rows of all its columns.
-    """
+def _open_members(columns: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of the columns whose rows aren't all in one component yet."""
     members = (columns.join(labels, "node", "left")
                .select("column", "node", "n", "rows", F.coalesce("component", "node").alias("component")))
-    mixed = members.groupBy("column").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("column")
-    members = members.join(mixed, "column")
-    others = members
-    if hubs:
-        home = members.groupBy("node").agg(F.max(F.struct("rows", "column")).alias("home"))
-        members = members.join(home, "node").where(F.col("column") == F.col("home.column")).drop("home")
-        seeds = F.explode(F.array(*[F.lit(hubs * 100 + i) for i in range(hubs)]))
-        others = (members.withColumn("seed", seeds).groupBy("column", "seed")
-                  .agg(F.min_by(F.struct("node", "n", "component"), F.xxhash64("node", "seed")).alias("hub"))
-                  .select("column", "hub.*").distinct())
+    mixed = members.groupBy("column").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    return staged(members.join(mixed.select("column"), "column"))
+
+
+def _hubs(members: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """Each row in its most frequent column, and that many random rows of each column."""
+    home = members.groupBy("node").agg(F.max(F.struct("rows", "column")).alias("home"))
+    members = members.join(home, "node").where(F.col("column") == F.col("home.column")).drop("home")
+    seeds = F.explode(F.array(*[F.lit(number * 100 + i) for i in range(number)]))
+    hubs = members.withColumn("seed", seeds).groupBy("column", "seed").agg(
+        F.min_by(F.struct("node", "n", "component"), F.xxhash64("node", "seed")).alias("hub"))
+    return members, hubs.select("column", "hub.*").distinct()
+
+
+def _open_pairs(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one column in different components, near enough in size."""
     a, b = members.alias("a"), others.alias("b")
-    order = F.lit(True) if hubs else F.col("a.node") < F.col("b.node")
     return (a.join(b, F.col("a.column") == F.col("b.column"))
-            .where((F.col("a.component") != F.col("b.component")) & order
+            .where((F.col("a.component") != F.col("b.component"))
                    & (100 * F.least("a.n", "b.n") >= PERCENT * F.greatest("a.n", "b.n")))
             .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
+def _with_links(labels: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The components after the similar ones of ``pairs`` are linked."""
+    compared = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
+    links = staged(compared.where(are_similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
+    if links.isEmpty():
+        return labels
+    known = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return staged(connected_components(known.unionByName(links)))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Every row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -139,14 +151,13 @@ def near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     texts = staged(docs.select(F.xxhash64(docs[text]).alias("content"), docs[text].alias("text"))
                    .join(wanted, "content").groupBy("node").agg(F.min("text").alias("text")))
     labels = spark.createDataFrame([], "node bigint, component bigint")
-    for hubs in (*HUBS, 0):
-        pairs = (_open_pairs(columns, labels, hubs)
-                 .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-        links = staged(pairs.where(are_similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
-        if not links.isEmpty():
-            known = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            labels = staged(connected_components(known.unionByName(links)))
+    for hubs in HUBS:
+        members = _open_members(columns.where(F.col("rows") > FEW), labels)
+        if members.isEmpty():
+            break
+        labels = _with_links(labels, _open_pairs(*_hubs(members, hubs)), texts)
+    members = _open_members(columns, labels)
+    labels = _with_links(labels, _open_pairs(members, members), texts)
     named = nodes.select("digest", "node", "first_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = named.join(smallest, "component").select("digest", "component_id")
