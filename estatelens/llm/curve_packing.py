@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from estatelens.llm.staging import staged
 #: Buckets of the hashed vectors, dimensions and bits of each coordinate.
 BUCKETS, DIMENSIONS, BITS = 4096, 3, 10
 #: Different words whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 class WordEncoder:
@@ -44,7 +45,10 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.dtype).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self._packed(*x.ids) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _packed(self, *ids: int) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
 
     def _letters(self, word: str) -> bytes | None:
         """Ids of a word of Latin letters, for which the model alone decides."""
@@ -52,7 +56,7 @@ class WordEncoder:
             return None
         if not word.isascii():
             word = self.tokenizer.pre_tokenizer.pre_tokenize_str(word)[0][0]
-        return np.array([x.id for x in self.tokenizer.model.tokenize(word)], self.dtype).tobytes()
+        return self._packed(*[x.id for x in self.tokenizer.model.tokenize(word)])
 
     def _learn(self, words: list[str]) -> None:
         rest = []
@@ -89,8 +93,10 @@ def encoder(path: str) -> WordEncoder:
 
 
 @functools.cache
-def _projection() -> np.ndarray:
-    return np.random.default_rng(0).normal(size=(BUCKETS, DIMENSIONS)).astype(np.float32)
+def _projection(ids: int) -> np.ndarray:
+    """What each token id adds to the projected vector: the row of its hash bucket."""
+    rows = np.random.default_rng(0).normal(size=(BUCKETS, DIMENSIONS)).astype(np.float32)
+    return rows[np.arange(ids) * 40503 % BUCKETS]
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -124,7 +130,8 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 def curve_places(ids: list[np.ndarray]) -> np.ndarray:
     """Curve key of each document from its token ids."""
-    means = np.array([_projection()[x.astype(np.int64) * 40503 % BUCKETS].mean(axis=0) for x in ids]).reshape(-1, DIMENSIONS)
+    rows = _projection(1 << 16 if all(x.dtype.itemsize == 2 for x in ids) else 1 + max(int(x.max()) for x in ids))
+    means = np.array([np.add.reduce(rows.take(x, axis=0)) / len(x) for x in ids]).reshape(-1, DIMENSIONS)
     return hilbert_key(((np.tanh(4 * means) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64))
 
 
