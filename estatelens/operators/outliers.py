@@ -39,12 +39,16 @@ def collect_fences(fences: DataFrame) -> dict:
     return {r["field"]: (r["lower"], r["upper"]) for r in fences.collect()}
 
 
+def add_invalid_flag(df: DataFrame) -> DataFrame:
+    """Add invalid_flag: no positive price or area, or days on market below 0."""
+    price, area, dom = (measure(df, c) for c in ("ClosePrice", "LivingArea", "DaysOnMarket"))
+    return df.withColumn("invalid_flag", F.coalesce(price <= 0, F.lit(False)) | F.coalesce(area <= 0, F.lit(False))
+                         | F.coalesce(dom < 0, F.lit(False)))
+
+
 def add_outlier_flags(df: DataFrame, fences: dict, fields=KEY_MEASURES) -> DataFrame:
     """Add invalid_flag, ``<field>_outlier_flag`` per field and any_outlier_flag."""
-    price, area, dom = (measure(df, c) for c in ("ClosePrice", "LivingArea", "DaysOnMarket"))
-    invalid = (F.coalesce(price <= 0, F.lit(False)) | F.coalesce(area <= 0, F.lit(False))
-               | F.coalesce(dom < 0, F.lit(False)))
-    out = df.withColumn("invalid_flag", invalid)
+    out = add_invalid_flag(df)
     flag_cols = []
     for f in fields:
         name = f"{f}_outlier_flag"

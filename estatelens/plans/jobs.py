@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from estatelens.fields import CLEANING_FLAGS, DATE_FIELDS, KEY_MEASURES
 from estatelens.functions import not_missing, parse_date
-from estatelens.operators import history, profiling, quality, rates
+from estatelens.operators import outliers, profiling, quality, rates
 from estatelens.plans.chain import ENRICH_DATE, Chain
-from estatelens.sinks.writers import (overwrite_table, read_or_none, replace_partition,
-                                      work_folder)
+from estatelens.sinks.writers import (newest_version, read_or_none, replace_partition, source_folder,
+                                      work_folder, write_version)
 from estatelens.sources import feed, manifest
 from estatelens.sources.tables import Tables
 
@@ -39,8 +39,8 @@ def _out(spark, out_dir, name):
 
 
 def run_combine(spark: SparkSession, tables_dir: str, dataset: str, out_dir: str | None = None) -> JobResult:
-    """Combine the chosen monthly files, keep residential rows and overwrite
-    ``<out>/<dataset>_combined``.
+    """Combine the chosen monthly files, keep residential rows and write a new
+    version of ``<out>/<dataset>_combined``.
 
     Reports: expected months without a file, rows per chosen file with the
     union total, and rows before, after and removed by the filter. Fails when
@@ -53,7 +53,7 @@ def run_combine(spark: SparkSession, tables_dir: str, dataset: str, out_dir: str
     path = _out(spark, out_dir, f"{STAGE_NAMES[dataset]}_combined")
     per_file = comb.union.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     audit = profiling.filter_audit(comb.union, F.col("PropertyType") == "Residential").first()
-    written = overwrite_table(ch.residential, path)
+    table, written = write_version(ch.residential, path)
     reports = {
         "missing_months": manifest.missing_months(comb.selected).filter(F.col("dataset") == dataset),
         "rows_per_file": per_file,
@@ -62,7 +62,7 @@ def run_combine(spark: SparkSession, tables_dir: str, dataset: str, out_dir: str
         "rows_removed": audit["rows_removed"],
         "rows_written": written["rows"],
     }
-    return JobResult(spark.read.parquet(path), path, reports)
+    return JobResult(table, path, reports)
 
 
 def run_validate(spark: SparkSession, dataset: str, combined_dir: str | None = None,
@@ -71,20 +71,24 @@ def run_validate(spark: SparkSession, dataset: str, combined_dir: str | None = N
 
     Reads the unfiltered combined table when one exists (and then applies the
     residential filter), else the filtered one, and reports which it used.
+    Property types are those before the filter.
     """
     base = combined_dir or work_folder(spark, "")
     stage = STAGE_NAMES[dataset]
-    unfiltered = read_or_none(spark, posixpath.join(base, f"{stage}_combined_raw"))
-    used_unfiltered = unfiltered is not None
-    df = unfiltered if used_unfiltered else spark.read.parquet(posixpath.join(base, f"{stage}_combined"))
+    raw = newest_version(spark, posixpath.join(base, f"{stage}_combined_raw"))
+    used_unfiltered = raw is not None
+    source = raw or newest_version(spark, posixpath.join(base, f"{stage}_combined"))
+    if source is None:
+        raise FileNotFoundError(f"no combined {dataset} table in {base}")
+    df = spark.read.parquet(source)
+    property_types = profiling.distinct_values(df, "PropertyType")
     audit = profiling.filter_audit(df, F.col("PropertyType") == "Residential").first()
     if used_unfiltered:
         df = df.filter(F.col("PropertyType") == "Residential")
     path = _out(spark, out_dir, f"{stage}_validated")
-    overwrite_table(df, path)
-    table = spark.read.parquet(path)
+    table, _ = write_version(df, path)
     reports = {"used_unfiltered": used_unfiltered,
-               "property_types": profiling.distinct_values(table, "PropertyType"),
+               "property_types": property_types,
                "missing_report": profiling.missing_value_report(table),
                "numeric_distribution": profiling.numeric_distribution(table, KEY_MEASURES),
                "rows_before_filter": audit["rows_before"], "rows_after_filter": audit["rows_after"]}
@@ -93,19 +97,19 @@ def run_validate(spark: SparkSession, dataset: str, combined_dir: str | None = N
 
 def run_enrich(spark: SparkSession, tables_dir: str, dataset: str, combined: DataFrame,
                out_dir: str | None = None) -> JobResult:
-    """Add the monthly mortgage rate and overwrite ``<out>/<dataset>_with_rates``;
+    """Add the monthly mortgage rate and write ``<out>/<dataset>_with_rates``;
     reports the rows left without a rate."""
     t = Tables(spark, tables_dir)
     monthly = rates.monthly_rate_mean(rates.weekly_rate_series(t["weekly_rates"]))
     enriched = rates.enrich_with_rates(combined, monthly, ENRICH_DATE[dataset])
     path = _out(spark, out_dir, f"{STAGE_NAMES[dataset]}_with_rates")
-    m = overwrite_table(enriched, path, {"null_rate_rows": F.count_if(F.col("rate_30yr_fixed").isNull())})
-    return JobResult(spark.read.parquet(path), path,
+    table, m = write_version(enriched, path, {"null_rate_rows": F.count_if(F.col("rate_30yr_fixed").isNull())})
+    return JobResult(table, path,
                      {"rows": m["rows"], "null_rate_rows": m["null_rate_rows"]})
 
 
 def run_clean(spark: SparkSession, dataset: str, enriched: DataFrame, out_dir: str | None = None) -> JobResult:
-    """Drop repeated columns, type dates, add the flags and overwrite
+    """Drop repeated columns, type dates, add the flags and write
     ``<out>/<dataset>_cleaned``. Reports parse failures per date column (on
     the text as it reached this stage), the true count per flag and the row
     counts in and out."""
@@ -116,32 +120,49 @@ def run_clean(spark: SparkSession, dataset: str, enriched: DataFrame, out_dir: s
     path = _out(spark, out_dir, f"{STAGE_NAMES[dataset]}_cleaned")
     observe = {f"flag:{k}": F.count_if(F.col(k)) for k in CLEANING_FLAGS}
     fail_counts = enriched.agg(*[c.alias(k) for k, c in failures.items()]).first() if failures else {}
-    m = overwrite_table(cleaned, path, observe)
+    table, m = write_version(cleaned, path, observe)
     reports = {"rows_in": rows_in, "rows_out": m["rows"],
                "date_parse_failures": {k: fail_counts[k] for k in failures},
                "flag_counts": {k.split(":", 1)[1]: v for k, v in m.items() if k.startswith("flag:")}}
     if reports["rows_in"] != reports["rows_out"]:
         raise AssertionError("cleaning changed the row count")
-    return JobResult(spark.read.parquet(path), path, reports)
+    return JobResult(table, path, reports)
+
+
+def run_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, JobResult]:
+    """Write the sold tables that dashboards read: ``sold_metrics``, then
+    ``sold_flagged`` with outlier flags and ``sold_clean`` without flagged rows.
+
+    Fences and flags read the written metrics, so districts are joined once.
+    """
+    def write(name: str, df: DataFrame) -> JobResult:
+        path = _out(spark, out_dir, name)
+        table, m = write_version(df, path)
+        return JobResult(table, path, {"rows": m["rows"]})
+
+    metrics = write("sold_metrics", Chain(spark, tables_dir, "sold").metrics)
+    fences = outliers.collect_fences(outliers.iqr_fences(metrics.table))
+    flagged = write("sold_flagged", outliers.add_outlier_flags(metrics.table, fences))
+    return {"metrics": metrics, "flagged": flagged, "clean": write("sold_clean", outliers.clean_subset(flagged.table))}
 
 
 def run_extract_month(spark: SparkSession, pages: DataFrame, dataset: str, month: str,
                       out_dir: str | None = None) -> JobResult:
     """Turn one month's feed pages into that month's extract partition.
 
-    Unparseable pages are appended to ``<out>/<dataset>_quarantine``; the
-    records replace partition ``month=<month>`` of ``<out>/<dataset>_feed_extract``
-    and nothing else.
+    The records become partition ``month=<month>`` of
+    ``<out>/<dataset>_feed_extract`` and unparseable pages that of
+    ``<out>/<dataset>_quarantine``, also when there are none; other months stay.
     """
     mine = pages.filter((F.col("dataset") == dataset) & (F.col("request_month") == month))
     base = out_dir or work_folder(spark, "")
     bad = feed.unparseable_pages(mine)
-    bad.write.mode("append").parquet(posixpath.join(base, f"{dataset}_quarantine"))
+    replace_partition(bad, posixpath.join(base, f"{dataset}_quarantine"), month=month)
     rows = feed.extract_month(mine, dataset, month)
     path = posixpath.join(base, f"{dataset}_feed_extract")
-    m = replace_partition(rows, path, "month")
+    written = replace_partition(rows, path, month=month)
     table = spark.read.schema(rows.schema).parquet(path).filter(F.col("month") == month)
-    return JobResult(table, path, {"records_exported": m["rows"]})
+    return JobResult(table, path, {"records_exported": written})
 
 
 def run_latest_state(spark: SparkSession, tables_dir: str, incoming: DataFrame,
@@ -154,7 +175,7 @@ def run_latest_state(spark: SparkSession, tables_dir: str, incoming: DataFrame,
     version N+1. ``max_by`` is a combinable aggregate, so hot keys reduce
     map-side.
     """
-    path = state_dir or work_folder(spark, "latest_listing_state")
+    path = state_dir or source_folder(spark, "latest_listing_state", tables_dir)
     cols = incoming.columns
     current = read_or_none(spark, path)
     version = 0
@@ -172,7 +193,3 @@ def run_latest_state(spark: SparkSession, tables_dir: str, incoming: DataFrame,
     table = spark.read.parquet(path).filter(F.col("version") == version + 1).drop("version")
     return JobResult(table, path, {"version": version + 1})
 
-
-def run_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return history.sold_deduplicated(t["sold_extract"], t["extract_files"])

@@ -14,7 +14,7 @@ from estatelens.fields import (CLEANING_FLAGS, DATE_FIELDS, EXTRACT_TABLES, KEY_
                                LISTING_FIELDS)
 from estatelens.functions import file_month, parse_number, pct
 from estatelens.functions.measures import drop_typed, measure
-from estatelens.operators import history, market, outliers, profiling, segments, spatial
+from estatelens.operators import history, market, outliers, profiling, rates, segments, spatial, valuation
 from estatelens.operators.quality import flag_counts
 from estatelens.operators.rates import monthly_rate_mean as _monthly_rate_mean
 from estatelens.operators.rates import weekly_rate_series as _weekly_rate_series
@@ -203,7 +203,7 @@ def cleaning_flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     chains = _chains(spark, tables_dir)
     lst = flag_counts(chains["listing"].cleaned, CLEANING_FLAGS)
     sold = flag_counts(chains["sold"].cleaned, CLEANING_FLAGS)
-    inv = flag_counts(chains["sold"].flagged_typed, ["invalid_flag"])
+    inv = flag_counts(outliers.add_invalid_flag(chains["sold"].metrics_typed), ["invalid_flag"])
     return _union_by_dataset({"listing": lst, "sold": sold}).unionByName(
         inv.select(F.lit("sold").alias("dataset"), *inv.columns))
 
@@ -278,6 +278,11 @@ def sold_outlier_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sold_chain(spark, tables_dir).flagged
 
 
+def sold_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the metrics, flagged and clean sold tables and return the clean one."""
+    return jobs.run_metrics(spark, tables_dir)["clean"].table
+
+
 def segment_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales summary per (PropertyType, PropertySubType), flagged rows included."""
     return segments.segment_by_type(sold_chain(spark, tables_dir).metrics_typed)
@@ -335,6 +340,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = {}
     n["union"] = ch.union.agg(F.count(F.lit(1)).alias("n"),
                               F.count_if(F.col("PropertyType") == "Residential").alias("r")).first()
+    enriched_rows, cleaned_rows = ch.enriched.count(), ch.cleaned.count()
     metrics_rows = ch.metrics_typed.count()
     clean_rows = ch.clean_split.count()
     union_rows, comb_rows = n["union"]["n"], n["union"]["r"]
@@ -342,9 +348,9 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
          "enriched": len(ch.enriched.columns), "cleaned": len(ch.cleaned.columns),
          "metrics": len(ch.metrics.columns), "clean": len(drop_typed(ch.clean_split).columns)}
     rows = [("combine", union_rows, comb_rows, w["union"], w["combined"]),
-            ("enrich", comb_rows, comb_rows, w["combined"], w["enriched"]),
-            ("clean", comb_rows, comb_rows, w["enriched"], w["cleaned"]),
-            ("metrics", comb_rows, metrics_rows, w["cleaned"], w["metrics"]),
+            ("enrich", comb_rows, enriched_rows, w["combined"], w["enriched"]),
+            ("clean", enriched_rows, cleaned_rows, w["enriched"], w["cleaned"]),
+            ("metrics", cleaned_rows, metrics_rows, w["cleaned"], w["metrics"]),
             ("outliers", metrics_rows, clean_rows, w["metrics"], w["clean"])]
     return spark.createDataFrame(rows, "stage string, rows_in bigint, rows_out bigint, "
                                        "columns_in int, columns_out int")
@@ -494,9 +500,7 @@ def extract_sold_month(spark: SparkSession, tables_dir: str, month: str = FEED_M
 
 def sale_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on clean residential sales; estimate a sale price for the newest
-    version of every residential listing."""
-    from estatelens.operators import valuation
+    version of every listing, at the mortgage rate of its contract month."""
     sold = sold_chain(spark, tables_dir)
-    model = valuation.train(sold.clean_split)
-    listings = latest_listing_versions(spark, tables_dir).filter(F.col("PropertyType") == "Residential")
-    return valuation.estimate(model, listings)
+    listings = rates.enrich_with_rates(latest_listing_versions(spark, tables_dir), sold.monthly_rates, "ListingContractDate")
+    return valuation.train(sold.clean_split).estimate(listings)

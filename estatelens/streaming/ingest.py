@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from estatelens.fields import SOLD_FIELDS
 from estatelens.functions import parse_date, parse_number, year_month
-from estatelens.sinks.writers import read_or_none
+from estatelens.sinks.writers import read_or_none, replace_partition
 from estatelens.sources import feed, manifest
 
 BATCH_COLUMN = "_batch"
@@ -61,8 +61,9 @@ def rebuild_sold_months(spark: SparkSession, state_dir: str, out_path: str,
     """Rewrite the month partitions of the files a batch touched.
 
     The preferred file of each month is chosen over everything landed so far,
-    so a preferred file arriving later replaces the month's rows. Returns the
-    months still missing from the expected range.
+    so a preferred file arriving later replaces the month's rows, also when it
+    has no residential ones. Until any of its rows arrive, the month keeps the
+    rows it has. Returns the months still missing from the expected range.
     """
     files = read_or_none(spark, posixpath.join(state_dir, "files"))
     rows = read_or_none(spark, posixpath.join(state_dir, "rows"))
@@ -74,13 +75,17 @@ def rebuild_sold_months(spark: SparkSession, state_dir: str, out_path: str,
               .filter(F.col("file_id").isin(touched_files)).select("month").distinct().collect()]
     if rows is not None and months:
         chosen = sel.filter(F.col("month").isin(months)).select("file_id", "month")
-        current = (rows.drop(BATCH_COLUMN).join(F.broadcast(chosen), "file_id")
-                   .filter(F.col("PropertyType") == "Residential"))
+        arrived = rows.drop(BATCH_COLUMN).join(chosen, "file_id")
+        homes = F.count_if(F.col("PropertyType") == "Residential")
+        emptied = [r["month"] for r in arrived.groupBy("month").agg(homes.alias("homes")).filter("homes = 0").collect()]
+        current = arrived.filter(F.col("PropertyType") == "Residential")
         cols = [F.col(c) if c in current.columns else F.lit(None).cast("string").alias(c)
                 for c in SOLD_FIELDS]
         out = current.select(*cols, "file_id", "month")
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(out_path))
+        for month in emptied:
+            replace_partition(out.filter(F.lit(False)), out_path, month=month)
     return manifest.missing_months(sel).filter(F.col("dataset") == "sold")
 
 
@@ -126,8 +131,7 @@ def rebuild_feed_months(spark: SparkSession, pages_path: str, touched: list, out
         rows = feed.extract_month(mine, ds, month)
         cols = [F.lit(ds).alias("dataset")] + [
             F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in SOLD_FIELDS]
-        (rows.select(*cols, "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("dataset", "month").parquet(out_path))
+        replace_partition(rows.select(*cols, "month"), out_path, dataset=ds, month=month)
         feed.unparseable_pages(mine).write.mode("overwrite").parquet(
             posixpath.join(quarantine_path, f"dataset={ds}", f"month={month}"))
 

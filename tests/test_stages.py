@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
-from estatelens.operators import outliers, profiling, quality, segments
+from estatelens.operators import outliers, profiling, quality, segments, valuation
 from estatelens.operators.combine import combine_months
 from estatelens.plans import jobs
+from estatelens.sinks.writers import write_version
 from estatelens.sources import feed
 from estatelens.sources.manifest import select_monthly_files
 from estatelens.sources.tables import Tables
@@ -141,3 +143,58 @@ def test_extract_month_latest_run_only(spark, scratch):
     assert other.count() == 1
     quarantined = spark.read.parquet(os.path.join(scratch, "sold_quarantine"))
     assert {r["page_id"] for r in quarantined.collect()} == {2}
+
+
+def test_month_without_records_replaces_the_old_one(spark, scratch):
+    p = pages_df(spark)
+    assert jobs.run_extract_month(spark, p, "sold", "202605", scratch).reports["records_exported"] == 1
+    empty = jobs.run_extract_month(spark, p.filter("page_id = 4"), "sold", "202605", scratch)
+    assert empty.table.count() == 0 and empty.reports["records_exported"] == 0
+    for _ in range(2):
+        jobs.run_extract_month(spark, p, "sold", "202605", scratch)
+    assert spark.read.parquet(os.path.join(scratch, "sold_quarantine")).count() == 1
+
+
+def test_feed_values_keep_their_text(spark):
+    # A record made up for the test, with text that looks like other fields.
+    body = r'{"value": [{"a": 1.10, "b":1e5, "c" : 123456789012.50, "d": "true", "e": true, "f": "1.10", "g": null, ' \
+           r'"h": "say \": 5, \"x\": 6", "i": -0, "j": " : 7,", "k": false}], "n": 3}'
+    row = spark.createDataFrame([(body,)], "body string")
+    rec = feed.parse_pages(row).select(F.col("records")[0].alias("r"), "parse_ok")
+    got = rec.select("parse_ok", *[feed.field_text(F.col("r"), k).alias(k) for k in "abcdefghijk"]).first()
+    assert list(got) == [True, "1.10", "1e5", "123456789012.50", "true", "True", "1.10", None,
+                         'say ": 5, "x": 6', "-0", " : 7,", "False"]
+
+
+def test_held_result_survives_a_rerun_and_types_precede_the_filter(spark, scratch):
+    tables, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    write_tables(spark, tables, [(1, "S_202401.csv", ["a", "PropertyType"])],
+                 {1: [{"a": "1", "PropertyType": "Residential"}, {"a": "2", "PropertyType": "Land"}, {"a": "3"}]})
+    held = jobs.run_combine(spark, tables, "sold", out).table
+    jobs.run_combine(spark, tables, "sold", out)
+    assert [r["a"] for r in held.collect()] == ["1"]
+    raw = spark.read.parquet(os.path.join(tables, "sold_extract.parquet")).select("a", "PropertyType")
+    write_version(raw, os.path.join(out, "sold_combined_raw"))
+    checked = jobs.run_validate(spark, "sold", out, out)
+    assert {r["PropertyType"] for r in checked.reports["property_types"].collect()} == {"Residential", "Land", None}
+    assert checked.table.count() == 1
+
+
+def test_state_of_one_source_leaves_another_alone(spark):
+    ts = dt.datetime(2024, 1, 1)
+    rows = lambda *keys: spark.createDataFrame([(k, ts, "x") for k in keys], "ListingKey string, landed_at timestamp, v string")
+    name = uuid.uuid4().hex
+    assert jobs.run_latest_state(spark, f"/{name}/a", rows("1", "2", "3")).table.count() == 3
+    for _ in range(2):
+        assert jobs.run_latest_state(spark, f"/{name}/b", rows("9")).table.count() == 1
+
+
+def test_valuation_takes_any_number_of_counties(spark):
+    sales = [(f"K{i}", f"County {i % 90}", str(100000 + 9000 * (i % 90)), str(1000 + i % 7), "6.5") for i in range(900)]
+    df = spark.createDataFrame(sales, "ListingKey string, CountyOrParish string, ClosePrice string, LivingArea string, rate_30yr_fixed string")
+    report = valuation.holdout_report(df, max_iter=5)
+    assert report["model_mdape"] < 0.35 and report["test_rows"] > 100
+    listings = spark.createDataFrame([("A", "County 5", None), ("B", None, "TBD"), ("C", "New", "5")],
+                                     "ListingKey string, CountyOrParish string, ListPrice string")
+    got = valuation.train(df, max_iter=3).estimate(listings).collect()
+    assert len(got) == 3 and all(0 < r["estimated_price"] < 1e7 for r in got)
