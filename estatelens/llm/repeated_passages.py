@@ -22,12 +22,11 @@ from estatelens.llm.staging import staged
 #: Bytes of a repeated string and of an anchor.
 LENGTH, ANCHOR = 400, 32
 #: Anchors whose surroundings are sorted in one group, about.
-GROUP = 8192
+GROUP = 2048
 #: Bytes of suffixes compared at a time.
-COMPARED = 1 << 25
+COMPARED = 1 << 23
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_CONTEXT = pa.struct([("anchor", pa.int64()), ("at", pa.int64()), ("bytes", pa.binary())])
 
 
 def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,18 +68,20 @@ def _anchors(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def _contexts(texts: pa.Array, shared: pa.Array) -> pa.Array:
-    """The bytes of all strings whose anchor is one of ``shared``."""
-    out = []
-    for row, data, at in wh.slices(texts):
-        first, last, anchor = stretches(data, at)
-        edges = np.searchsorted(first, at)
-        for i in range(len(at) - 1):
-            own = slice(edges[i], edges[i + 1])
-            some = np.isin(anchor[own], shared[row + i].values.to_numpy())
-            out.append([{"anchor": int(a), "at": int(s - at[i]), "bytes": data[s:e + LENGTH].tobytes()}
-                        for s, e, a in zip(first[own][some], last[own][some], anchor[own][some])])
-    return pa.array(out, pa.list_(_CONTEXT))
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of all strings whose anchor is one of ``shared``, slice by slice."""
+    for batch in batches:
+        nodes, shared = batch["node"].to_numpy(), batch["shared"]
+        for row, data, at in wh.slices(batch["text"]):
+            first, last, anchor = stretches(data, at)
+            edges = np.searchsorted(first, at)
+            some = np.concatenate([np.isin(anchor[edges[i]:edges[i + 1]], shared[row + i].values.to_numpy()) for i in range(len(at) - 1)])
+            first, last, anchor = first[some], last[some], anchor[some]
+            text = np.searchsorted(at, first, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes[row + text]), pa.array(anchor), pa.array(first - at[text]),
+                 pa.array([data[a:b + LENGTH].tobytes() for a, b in zip(first, last)], pa.binary())],
+                names=["node", "anchor", "at", "bytes"])
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -172,8 +173,8 @@ def repeated_passages(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
     texts = staged(docs.select(digest.alias("digest"), body.alias("text")).join(shared, "digest")
                    .groupBy("node").agg(F.first("text").alias("text"), F.first("shared").alias("shared")))
     groups = 1 + (shared.agg(F.sum(F.size("shared"))).first()[0] or 0) // GROUP
-    contexts = (texts.select("node", F.explode(F.arrow_udf(_contexts, "array<struct<anchor:bigint,at:bigint,bytes:binary>>")("text", "shared")).alias("c"))
-                .select("node", "c.at", "c.bytes", F.pmod("c.anchor", F.lit(groups)).alias("group")))
+    contexts = (texts.mapInArrow(_contexts, "node bigint, anchor bigint, at bigint, bytes binary")
+                .select("node", "at", "bytes", F.pmod("anchor", F.lit(groups)).alias("group")))
     spans = contexts.groupBy("group").applyInArrow(_sorted_group, "node bigint, start bigint, end bigint")
     merged = spans.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumn(
         "spans", F.arrow_udf(_merged, "array<struct<start:bigint,end:bigint>>")("spans"))
