@@ -6,9 +6,11 @@ similar rows agree. The product of the matrix with itself is taken column by
 column. Two bounds that follow from the set sizes keep it sparse: a row whose
 sampled n-grams occur elsewhere too rarely has no partner, and partners must
 share one of the row's rarest sampled n-grams, so frequent columns are left out.
-Pairs of a column are not listed all: its rows first meet a few hubs, and only
-pairs that are still in different components are compared after that. Every
-comparison counts the exact overlap of both whole texts.
+Where even the rarest is frequent, the column is taken in blocks of rows that
+agree on several random n-grams: texts that share a passage but little else fall
+into different blocks. Pairs of a block are not listed all: its rows first meet
+a few hubs, and only pairs that are still in different components are compared
+after that. Every comparison counts the exact overlap of both whole texts.
 """
 
 from __future__ import annotations
@@ -28,9 +30,15 @@ WORDS, PERCENT = 5, 75
 #: least: of 40 draws that agree with a chance of 0.75 or more, fewer than 13
 #: agree once in 10**8 pairs.
 SKETCH, SHARED = 40, 13
+#: Rows of a column from which it is taken in blocks, the random n-grams on which
+#: rows of a block agree, and the ways in which blocks are made. Two similar rows
+#: share no block once in 10**7 pairs; with a similarity of 0.2 one pair in 200 shares one.
+FREQUENT, AGREE, WAYS = 32, 6, 84
 #: Hubs that the rows of a column meet, round by round, if it has more than a few rows.
 HUBS, FEW = (2, 8, 24), 16
 
+_ORDERS = np.random.default_rng(5).integers(0, 1 << 63, AGREE * WAYS, np.uint64) * np.uint64(2) + np.uint64(1)
+
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """Sorted hashes of the distinct n-grams of each text, in lower case.
@@ -93,6 +101,31 @@ def rare_columns(rows: DataFrame) -> DataFrame:
     return rare.join(several, "column")
 
 
+def block_keys(hashes: np.ndarray) -> np.ndarray:
+    """The blocks of a row with these n-grams, one for each way.
+
+    A way orders all n-grams at random ``AGREE`` times; rows with the same first
+    n-gram each time are in one block.
+    """
+    first = np.full(len(_ORDERS), np.iinfo(np.uint64).max)
+    for i in range(0, len(hashes), 256):
+        first = np.minimum(first, (hashes[i:i + 256] * _ORDERS[:, None]).min(axis=1))
+    parts = wh.mix(first).reshape(WAYS, AGREE) * _ORDERS[:AGREE]
+    return wh.mix(parts.sum(axis=1, dtype=np.uint64) + np.arange(WAYS, dtype=np.uint64))
+
+
+def _blocks(texts: pa.Array) -> pa.Array:
+    return pa.array([block_keys(x).view(np.int64) for x in shingle_sets(texts)], pa.list_(pa.int64()))
+
+
+def in_blocks(columns: DataFrame, texts: DataFrame) -> DataFrame:
+    """``columns`` with the blocks of their rows in place of the frequent ones."""
+    frequent = columns.where(F.col("rows") > FREQUENT).select("node", "n").distinct()
+    blocks = staged(texts.join(frequent, "node").select("node", "n", F.explode(F.arrow_udf(_blocks, "array<bigint>")("text")).alias("column")))
+    several = blocks.groupBy("column").agg(F.count("*").alias("rows")).where("rows > 1")
+    return columns.where(F.col("rows") <= FREQUENT).unionByName(blocks.join(several, "column").select(columns.columns))
+
+
 def _open_members(columns: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of the columns whose rows aren't all in one component yet."""
     members = (columns.join(labels, "node", "left")
@@ -150,6 +183,7 @@ def near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     wanted = nodes.join(columns.select("node").distinct(), "node", "left_semi").select("node", "content")
     texts = staged(docs.select(F.xxhash64(docs[text]).alias("content"), docs[text].alias("text"))
                    .join(wanted, "content").groupBy("node").agg(F.min("text").alias("text")))
+    columns = staged(in_blocks(columns, texts))
     labels = spark.createDataFrame([], "node bigint, component bigint")
     for hubs in HUBS:
         members = _open_members(columns.where(F.col("rows") > FEW), labels)

@@ -31,9 +31,9 @@ def texts():
     passage = " ".join(word() for _ in range(120))
     rows = [" ".join(word() for _ in range(rng.randint(20, 150))) for _ in range(40)]
     base = [word() for _ in range(150)]
-    for i in range(30):  # a group in which not all pairs are similar
+    for i in range(60):  # a group in which not all pairs are similar, and some rows are similar to none
         copy = base[:]
-        for k in rng.sample(range(150), rng.randint(0, 4)):
+        for k in rng.sample(range(150), rng.choice((0, 2, 4, 14))):
             copy[k] = f"edit{i}"
         rows.append(" ".join(copy))
     rows += [f"{rows[0]} {passage}", f"{passage} {rows[1]}", rows[2], rows[2].upper(), "a" * 900, "one two", "one two", "", "  ", None, None]
