@@ -10,7 +10,8 @@ Where even the rarest is frequent, the column is taken in blocks of rows that
 agree on several random n-grams: texts that share a passage but little else fall
 into different blocks. Pairs of a block are not listed all: its rows first meet
 a few hubs, and only pairs that are still in different components are compared
-after that. Every comparison counts the exact overlap of both whole texts.
+after that. Pairs that share too few sampled n-grams are dropped; for all others
+the exact overlap of both whole texts is counted.
 """
 
 from __future__ import annotations
@@ -71,8 +72,10 @@ def _sketches(texts: pa.Array) -> pa.Array:
 
 
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    out = []
-    for x, y in zip(shingle_sets(a), shingle_sets(b)):
+    a, b = a.dictionary_encode(), b.dictionary_encode()  # a text is in many pairs
+    sets_a, sets_b, out = shingle_sets(a.dictionary), shingle_sets(b.dictionary), []
+    for i, j in zip(a.indices.to_pylist(), b.indices.to_pylist()):
+        x, y = sets_a[i], sets_b[j]
         both = len(np.intersect1d(x, y, assume_unique=True))
         out.append(both > 0 and 100 * both >= PERCENT * (len(x) + len(y) - both))
     return pa.array(out, pa.bool_())
@@ -121,7 +124,7 @@ def _blocks(texts: pa.Array) -> pa.Array:
 def in_blocks(columns: DataFrame, texts: DataFrame) -> DataFrame:
     """``columns`` with the blocks of their rows in place of the frequent ones."""
     frequent = columns.where(F.col("rows") > FREQUENT).select("node", "n").distinct()
-    blocks = staged(texts.join(frequent, "node").select("node", "n", F.explode(F.arrow_udf(_blocks, "array<bigint>")("text")).alias("column")))
+    blocks = staged(texts.drop("n").join(frequent, "node").select("node", "n", F.explode(F.arrow_udf(_blocks, "array<bigint>")("text")).alias("column")))
     several = blocks.groupBy("column").agg(F.count("*").alias("rows")).where("rows > 1")
     return columns.where(F.col("rows") <= FREQUENT).unionByName(blocks.join(several, "column").select(columns.columns))
 
@@ -153,9 +156,16 @@ def _open_pairs(members: DataFrame, others: DataFrame) -> DataFrame:
             .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
+def likely_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``pairs`` that share as many sampled n-grams as similar rows do."""
+    a, b = (rows.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
+    need = F.least(F.lit(SHARED), F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100))
+    return pairs.join(a, "a").join(b, "b").where(F.size(F.array_intersect("sketch_a", "sketch_b")) >= need).select("a", "b")
+
+
 def _with_links(labels: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The components after the similar ones of ``pairs`` are linked."""
-    compared = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    compared = (likely_pairs(pairs, texts).join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
     links = staged(compared.where(are_similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
     if links.isEmpty():
@@ -180,9 +190,9 @@ def near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.min("content").alias("content"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id()))
     columns = staged(rare_columns(nodes))
-    wanted = nodes.join(columns.select("node").distinct(), "node", "left_semi").select("node", "content")
+    wanted = nodes.join(columns.select("node").distinct(), "node", "left_semi").select("node", "content", "n", "sketch")
     texts = staged(docs.select(F.xxhash64(docs[text]).alias("content"), docs[text].alias("text"))
-                   .join(wanted, "content").groupBy("node").agg(F.min("text").alias("text")))
+                   .join(wanted, "content").groupBy("node").agg(F.min("text").alias("text"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
     columns = staged(in_blocks(columns, texts))
     labels = spark.createDataFrame([], "node bigint, component bigint")
     for hubs in HUBS:
