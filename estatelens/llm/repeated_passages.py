@@ -1,10 +1,12 @@
-"""Passages of a set length that occur more than once, found by suffix order.
+"""Passages of a set length that occur more than once, found by hashes in steps.
 
 Equal strings of ``LENGTH`` bytes hold the same bytes of smallest hash, their
-anchor. Only texts around anchors that occur twice can repeat. Their suffixes
-are dealt out by anchor and sorted by the hash of their first ``LENGTH`` bytes,
-which prefix hashes give in one step each; neighbours of equal hash are then
-compared byte by byte. Runs of such suffixes cover the repeated passages.
+anchor, at the same place. Only strings around anchors that occur twice can
+repeat. Strings that start up to ``BLOCK`` bytes apart around one anchor make a
+block. Equal blocks repeat as a whole. Only where blocks differ but share the
+bytes common to their strings, their core, is each string counted by itself.
+All counts are sums over hashes, so a passage in very many texts needs no task
+that holds them all.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,20 +24,20 @@ from estatelens.llm.staging import staged
 
 #: Bytes of a repeated string and of an anchor.
 LENGTH, ANCHOR = 400, 32
-#: Anchors whose surroundings are sorted in one group, about.
-GROUP = 2048
-#: Bytes of suffixes compared at a time.
-COMPARED = 1 << 23
+#: Most starts of strings in a block.
+BLOCK = 64
 
+#: Another byte for each byte, which makes a second hash independent of the first.
+_SHUFFLED = np.random.default_rng(1).permutation(256).astype(np.uint8)
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
-def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one anchor: first start, last start, anchor's hash."""
+def stretches(data: np.ndarray, prefix: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of string starts with one anchor: first start, last start, anchor."""
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none
-    prefix, n = wh.prefix_hashes(data), len(data) - ANCHOR + 1
+    n = len(data) - ANCHOR + 1
     begin = np.arange(n)
     hashes = wh.span_hashes(prefix, begin, begin + ANCHOR)
     # The highest hash bits and then the place: the first of equal anchors wins.
@@ -55,70 +58,66 @@ def stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     good = np.flatnonzero(np.cumsum(inside)[:starts])
     if not len(good):
         return none, none, none
-    new = np.flatnonzero((np.diff(anchor[good]) != 0) | (np.diff(good) != 1)) + 1
-    first, last = good[np.append(0, new)], good[np.append(new - 1, len(good) - 1)]
-    return first, last, hashes[anchor[first]].view(np.int64)
+    anchor = anchor[good]
+    new = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(good) != 1) | (np.diff((anchor - good) // BLOCK) != 0)) + 1
+    return good[np.append(0, new)], good[np.append(new - 1, len(good) - 1)], anchor[np.append(0, new)]
 
 
 def _anchors(texts: pa.Array) -> pa.Array:
+    """Hashes of each text's anchors, those found more than once twice."""
     out = []
     for _, data, at in wh.slices(texts):
-        first, _, anchor = stretches(data, at)
-        out += np.split(anchor, np.searchsorted(first, at[1:-1]))
+        prefix = wh.prefix_hashes(data)
+        first, _, anchor = stretches(data, prefix, at)
+        new = np.diff(anchor, prepend=-1) != 0
+        first, anchor = first[new], anchor[new]
+        for part in np.split(wh.span_hashes(prefix, anchor, anchor + ANCHOR).view(np.int64), np.searchsorted(first, at[1:-1])):
+            found, n = np.unique(part, return_counts=True)
+            out.append(np.repeat(found, np.minimum(n, 2)))
     return pa.array(out, pa.list_(pa.int64()))
 
 
-def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of all strings whose anchor is one of ``shared``, slice by slice."""
+def _two_hashes(data: np.ndarray, prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """128 bits of hash for each span, as two columns."""
+    other = wh.prefix_hashes(_SHUFFLED[data])
+    return [wh.span_hashes(p, start, end).view(np.int64) for p in (prefix, other)]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks whose anchor is one of ``shared``; equal ones in a row count as ``copies`` of the first."""
     for batch in batches:
         nodes, shared = batch["node"].to_numpy(), batch["shared"]
         for row, data, at in wh.slices(batch["text"]):
-            first, last, anchor = stretches(data, at)
+            prefix = wh.prefix_hashes(data)
+            first, last, anchor = stretches(data, prefix, at)
+            hashes = wh.span_hashes(prefix, anchor, anchor + ANCHOR).view(np.int64)
             edges = np.searchsorted(first, at)
-            some = np.concatenate([np.isin(anchor[edges[i]:edges[i + 1]], shared[row + i].values.to_numpy()) for i in range(len(at) - 1)])
+            some = np.concatenate([np.isin(hashes[edges[i]:edges[i + 1]], shared[row + i].values.to_numpy()) for i in range(len(at) - 1)])
             first, last, anchor = first[some], last[some], anchor[some]
             text = np.searchsorted(at, first, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[row + text]), pa.array(anchor), pa.array(first - at[text]),
-                 pa.array([data[a:b + LENGTH].tobytes() for a, b in zip(first, last)], pa.binary())],
-                names=["node", "anchor", "at", "bytes"])
-
-
-def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which of the suffixes at ``starts`` share their first ``LENGTH`` bytes with another."""
-    hashes = wh.span_hashes(wh.prefix_hashes(data), starts, starts + LENGTH)
-    order = np.argsort(hashes, kind="stable")
-    near = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
-    a, b = starts[order[near]], starts[order[near + 1]]
-    same = np.ones(len(near), bool)
-    rows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)
-    for i in range(0, len(near), COMPARED // LENGTH):
-        part = slice(i, i + COMPARED // LENGTH)
-        same[part] = (rows[a[part]] == rows[b[part]]).all(axis=1)
-    out = np.zeros(len(starts), bool)
-    out[order[near[same]]] = out[order[near[same] + 1]] = True
-    return out
-
-
-def _sorted_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated spans within the contexts of one group of anchors."""
-    table = pa.Table.from_batches(list(batches))
-    column = pa.concat_arrays(table["bytes"].chunks)
-    at = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
-    data = np.frombuffer(column.buffers()[2], np.uint8)[at[0]:at[-1]]
-    at -= at[0]
-    n = np.diff(at) - LENGTH + 1
-    owner = np.repeat(np.arange(len(n)), n)
-    starts = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n) + at[owner]
-    found = np.flatnonzero(repeated_starts(data, starts))
-    new = np.flatnonzero((np.diff(found) != 1) | (np.diff(owner[found]) != 0)) + 1 if len(found) else found
-    first = found[np.append(0, new)] if len(found) else found
-    last = found[np.append(new - 1, len(found) - 1)] if len(found) else found
-    who = owner[first]
-    shift = table["at"].to_numpy()[who] - at[who]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(table["node"].to_numpy()[who]), pa.array(starts[first] + shift), pa.array(starts[last] + LENGTH + shift)],
-        names=["node", "start", "end"])
+            a, b = _two_hashes(data, prefix, first, last + LENGTH)
+            core = anchor - (anchor - first) // BLOCK * BLOCK
+            core = wh.span_hashes(prefix, core, core + LENGTH - BLOCK + 1).view(np.int64)
+            same = (np.diff(a) == 0) & (np.diff(b) == 0) & (np.diff(text) == 0) & (first[1:] == last[:-1] + 1)
+            new = np.flatnonzero(np.append(True, ~same)[:len(first)])
+            columns = [nodes[row + text], first - at[text], last - first + 1, core, a, b]
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[new]) for x in columns), pa.array(np.diff(new, append=len(first)))],
+                                             names=["node", "at", "n", "core", "a", "b", "copies"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the strings that start in the ``blocks`` of each text."""
+    for batch in batches:
+        nodes, blocks = batch["node"].to_numpy(), batch["blocks"]
+        for row, data, at in wh.slices(batch["text"]):
+            part = blocks.slice(row, len(at) - 1)
+            text = np.repeat(np.arange(len(part)), pc.list_value_length(part).to_numpy())
+            first, n = (part.flatten().field(k).to_numpy() for k in ("at", "n"))
+            text = np.repeat(text, n)
+            start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            begin = start + at[text]
+            columns = [nodes[row + text], start, *_two_hashes(data, wh.prefix_hashes(data), begin, begin + LENGTH)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["node", "at", "a", "b"])
 
 
 def _merged(spans: pa.Array) -> pa.Array:
@@ -172,10 +171,15 @@ def repeated_passages(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
                     .join(nodes.select("node", "digest"), "node"))
     texts = staged(docs.select(digest.alias("digest"), body.alias("text")).join(shared, "digest")
                    .groupBy("node").agg(F.first("text").alias("text"), F.first("shared").alias("shared")))
-    groups = 1 + (shared.agg(F.sum(F.size("shared"))).first()[0] or 0) // GROUP
-    contexts = (texts.mapInArrow(_contexts, "node bigint, anchor bigint, at bigint, bytes binary")
-                .select("node", "at", "bytes", F.pmod("anchor", F.lit(groups)).alias("group")))
-    spans = contexts.groupBy("group").applyInArrow(_sorted_group, "node bigint, start bigint, end bigint")
+    blocks = staged(texts.mapInArrow(_blocks, "node bigint, at bigint, n bigint, core bigint, a bigint, b bigint, copies bigint"))
+    kinds = staged(blocks.groupBy("core", "a", "b").agg(F.sum("copies").alias("copies"), F.min(F.struct("node", "at", "n")).alias("block")))
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    unclear = kinds.join(mixed, "core").groupBy("block.node").agg(F.collect_list(F.struct("block.at", "block.n")).alias("blocks"))
+    strings = staged(texts.select("node", "text").join(unclear, "node").mapInArrow(_strings, "node bigint, at bigint, a bigint, b bigint"))
+    again = strings.groupBy("a", "b").agg(F.count("*").alias("times")).where("times > 1")
+    equal = blocks.join(kinds.where("copies > 1").select("core", "a", "b"), ["core", "a", "b"])
+    spans = (equal.select("node", F.col("at").alias("start"), (F.col("at") + F.col("n") * F.col("copies") + LENGTH - 1).alias("end"))
+             .union(strings.join(again, ["a", "b"]).select("node", "at", F.col("at") + LENGTH)))
     merged = spans.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumn(
         "spans", F.arrow_udf(_merged, "array<struct<start:bigint,end:bigint>>")("spans"))
     found = (merged.join(texts.select("node", "text"), "node")

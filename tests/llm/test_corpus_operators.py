@@ -81,6 +81,20 @@ def test_repeated_passages(docs, texts):
         assert got[i][1] == hashlib.sha256(bytes(b for q, b in enumerate(d) if q not in gone)).hexdigest()
 
 
+def test_passage_in_most_texts_is_never_gathered(spark):
+    """No task takes a whole group, and a long run of one character stays small."""
+    rng = random.Random(7)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(500))
+    rows = [f"{rng.random()} {passage} {rng.random()}" for _ in range(300)] + ["-" * 200_000, "=-" * 1000]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), "text", ["doc_id"])
+    assert "FlatMapGroups" not in found._jdf.queryExecution().toString()
+    spans = {r[0]: [tuple(s) for s in r[1]] for r in found.select("document.doc_id", "spans").collect()}
+    for i, row in enumerate(rows[:300]):
+        begin = row.index(passage)
+        assert len(spans[i]) == 1 and begin - 16 <= spans[i][0][0] <= begin and begin + 500 <= spans[i][0][1] <= begin + 516
+    assert spans[300] == [(0, 200_000)] and spans[301] == [(0, 2000)]
+
+
 def test_mixture_meets_its_targets(docs, texts):
     mix = mix_sources(docs, "text", "source", ["doc_id", "size"])
     rows = mix.select("document.doc_id", "size", "source_size", "target", "taken").collect()
