@@ -1,10 +1,11 @@
 """Main text of web pages by the distribution of text over lines.
 
-A page becomes lines, one for each block element. Text in menus, forms,
-adverts and the like counts as empty lines. Text lengths are summed over
-sliding windows of lines; where the sum surges past a threshold the main text
-begins, and it ends where the sum dives to zero. A page that marks its article
-needs no such threshold inside the mark, and nothing outside it counts.
+A page becomes lines, one for each block element with text. Menus, forms,
+adverts and the like count as one empty line each. Text lengths are summed over
+sliding windows of lines; a dive of the sum to zero ends a stretch of text, and
+stretches in which it surges past a threshold are the main text. The element that
+marks an article is a hint: its edges end stretches too, and its text goes before
+other text unless more text surges outside it.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """The text of each block in page order, and whether a marked article holds it.
 
-    Blocks without text of an article are empty lines.
+    Each element whose text isn't part of an article is an empty line.
     """
     lines: list[tuple[str, bool]] = []
     parts: list[str] = []
@@ -62,7 +63,9 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
     at = 0
 
     def finish() -> None:
-        lines.append((" ".join(html.unescape("".join(parts)).split()), article > 0))
+        text = " ".join(html.unescape("".join(parts)).split())
+        if text:
+            lines.append((text, article > 0))
         parts.clear()
 
     while at < len(page):
@@ -87,7 +90,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             finish()
             if tag not in VOID:
                 skipping, depth = tag, 1
-                lines.append(("", article > 0))
+            lines.append(("", article > 0))
         elif tag in BLOCKS:
             finish()
             if tag in ("article", "main"):
@@ -98,22 +101,31 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
     return lines
 
 
+def stretches(lines: list[tuple[str, bool]]) -> list[tuple[list[str], bool]]:
+    """Lines between dives and edges of marked articles, and whether an article holds them."""
+    out: list[tuple[list[str], bool]] = []
+    for text, inside in lines:
+        if text and (not out or inside != out[-1][1] or not any(out[-1][0][-WINDOW:])):
+            out.append(([], inside))
+        if out:
+            out[-1][0].append(text)
+    return out
+
+
 def main_text(page: str | None) -> str:
     """The main text, its blocks joined by empty lines; null gives an empty text."""
-    lines = page_lines(page or "")
-    marked = any(inside and text for text, inside in lines)
-    kept = [text if inside or not marked else "" for text, inside in lines]
-    lengths = [len(text) for text in kept] + [0] * WINDOW
-    sums = [sum(lengths[i:i + WINDOW]) for i in range(len(kept))]
-    surge = 1 if marked else min(SURGE, max(sums, default=0))
-    out: list[str] = []
-    begin = 0
-    for i in range(len(kept) + 1):
-        if i == len(kept) or not sums[i]:  # a dive ends the stretch since the last one
-            if begin < i and max(sums[begin:i]) >= surge:
-                out += [text for text in kept[begin:i] if text]
-            begin = i + 1
-    return "\n\n".join(out)
+    found = stretches(page_lines(page or ""))
+    peaks = [max(sum(map(len, texts[i:i + WINDOW])) for i in range(len(texts))) for texts, _ in found]
+    size = {True: 0, False: 0}
+    for peak, (texts, inside) in zip(peaks, found):
+        size[inside] += sum(map(len, texts)) if inside or peak >= SURGE else 0
+    hinted = 0 < size[True] >= size[False]
+    able = [inside or not hinted for _, inside in found]
+    surge = min(SURGE, max((peak for peak, x in zip(peaks, able) if x), default=0))
+    main = [x and peak >= surge for peak, x in zip(peaks, able)]
+    # A short stretch of an article belongs to the main text next to it.
+    near = [inside and any(main[k] and found[k][1] for k in (i - 1, i + 1) if 0 <= k < len(found)) for i, (_, inside) in enumerate(found)]
+    return "\n\n".join(text for chosen, beside, (texts, _) in zip(main, near, found) if chosen or beside for text in texts if text)
 
 
 def extract_main_text(page: Column) -> Column:

@@ -56,6 +56,17 @@ def test_main_text_without_a_marked_article():
     assert main_text(page) == f"{long.strip()}\n\nEnd."
 
 
+def test_main_text_follows_the_text_not_the_marks():
+    long = "A sentence that is long enough to be the text of an article, not a label or a link."
+    advert = '<div class="ad">Buy</div>'
+    page = f"<body><div><div><h1>Title</h1></div></div><div><div><p>{long}</p></div></div>{advert}<div><p>End.</p></div></body>"
+    assert main_text(page) == f"Title\n\n{long}\n\nEnd."
+    teaser = "<article><h2>Another story</h2></article>"
+    assert main_text(f"<body><div><p>{long}</p><p>{long}</p></div>{teaser}</body>") == f"{long}\n\n{long}"
+    parts = (advert * 3).join(f"<p>{x}</p>" for x in (long, "Next to it.", "Far from it."))
+    assert main_text(f"<body><p>Label</p><article>{parts}</article></body>") == f"{long}\n\nNext to it."
+
+
 def greedy(word: str, pieces: set[str]) -> int:
     word, at, n = word + END, 0, 0
     while at < len(word):
