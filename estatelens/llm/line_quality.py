@@ -1,7 +1,7 @@
 """Line-first cleaning: judge each line, drop bad ones, then judge what is left.
 
 A line fails when it is navigation (separators between its words), shouting
-(marks like ``!!`` or symbols after most words), repetitive (words said
+(a symbol or a repeated mark after most words), full of symbols, repetitive (words said
 twice and more in a row), or a known notice. A text is rejected when more than a set share of
 its word characters stood in failed lines.
 """
@@ -21,14 +21,23 @@ from estatelens.llm import wordhash as wh
 MIN_WORDS, WINDOW, MAX_REPEATED_PERCENT = 10, 5, 20
 #: Largest share of word characters that failed lines may hold.
 MAX_LOST = 0.5
-#: Shares of a line's words: separators, words ending in marks, symbol words.
+#: Largest shares of a line's words: separators, words ending in a symbol or a repeated mark.
 MAX_SEPARATORS, MAX_MARKED = 0.2, 0.5
+#: Largest share of symbols among a line's characters other than spaces.
+MAX_SYMBOLS = 0.3
 #: Largest share of words that may equal the word before, in lines from so many words.
 REPETITIVE_FROM, MAX_STUTTER = 8, 0.3
 #: Phrases of notices that sites add to their texts.
 NOTICES = re.compile(
     r"all rights reserved|cookie policy|privacy policy|terms of (use|service)|sign up|log in|"
     r"subscribe|click here|read more|share this|enable javascript|lorem ipsum", re.IGNORECASE)
+#: Characters that are neither of words nor marks of a sentence, and those marks.
+SYMBOLS = (r"#$%&*+/<=>@\\^_`|~\u00a2-\u00a9\u00ac-\u00b1\u00b4\u00b6\u00b8\u00d7\u00f7\u2020-\u2023\u2030-\u2038\u203b-\u205e"
+           r"\u20a0-\u20cf\u2100-\u2bff\uff03-\uff06\uff0a\uff0b\uff0f\uff1c-\uff1e\uff20\U0001f000-\U0001faff")
+MARKS = r"!-/:-@\[-`{-~\u00a1\u00ab\u00b7\u00bb\u00bf\u2010-\u2027\u2039\u203a\u3001-\u3003\uff01-\uff0f\uff1a-\uff20"
+# One symbol after a digit is a unit, as in 5%.
+_SYMBOLS = re.compile(rf"[{SYMBOLS}](?<!\d.)")
+_MARKED = re.compile(rf"([{SYMBOLS}{MARKS}])(?!\S)(?:(?<=\1\1)|(?<=[{SYMBOLS}])(?<!\d.))")
 
 TYPE = ("struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,"
         "n_repeat_words:bigint,base_failed:boolean,n_failed_lines:bigint,lost:double,kept:boolean>")
@@ -48,9 +57,11 @@ def line_fails(line: str) -> bool:
     if not words:
         return False
     separators = sum(w in ("|", "»", "›", "·", "•", ">") for w in words)
-    marked = sum(w.endswith(("!!", "%%%", "***", "$$$", "###", "&&&", "???")) for w in words)
+    marked = sum(1 for _ in _MARKED.finditer(line))
     if separators > MAX_SEPARATORS * len(words) or marked > MAX_MARKED * len(words):
         return True
+    if len(_SYMBOLS.findall(line)) > MAX_SYMBOLS * sum(map(len, words)):
+        return True
     stutter = sum(a == b for a, b in zip(words, words[1:]))
     if len(words) >= REPETITIVE_FROM and stutter > MAX_STUTTER * len(words):
         return True

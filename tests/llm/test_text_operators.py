@@ -35,7 +35,11 @@ def test_line_quality_counts():
     assert len(judge(pa.array([], pa.string()))) == 0
 
 
+# Lines with marks and symbols strewn in are made up for the test.
 @pytest.mark.parametrize("line,fails", [
+    ("The~~~ house=== by@@@ the## sea", True), ("The^ house~ by= the sea@", True), ("~~the ==house @@by ##the ^^sea", True),
+    ("Wait... what?? No;; really,, yes--", True), ("Sales rose 5% and 7%, then 10% in 2024 (up from 3%).", False), ("5% 10% 20€", False),
+    ("यह समुद्र के किनारे एक घर है।", False), ("\"Really?\" they said. 'Yes!' (No...)", False),
     ("Home | News | Sport | Contact", True), ("BUY!! NOW!! CHEAP!!", True), ("one one one two two two three three", True),
     ("All rights reserved.", True), ("A plain sentence about a house by the sea.", False), ("", False)])
 def test_bad_lines(line, fails):
