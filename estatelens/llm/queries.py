@@ -6,6 +6,7 @@ for each document; nulls count as empty texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from estatelens.llm.credential_scan import BASE, scan_credentials
 from estatelens.llm.curve_packing import pack_documents
 from estatelens.llm.hash_ring import assign_shards
+from estatelens.llm.license_scan import scan_licenses
 from estatelens.llm.line_quality import line_quality
 from estatelens.llm.main_text import extract_main_text
 from estatelens.llm.mixture import mix_sources
@@ -21,6 +23,8 @@ from estatelens.llm.ngram_join import near_duplicates
 from estatelens.llm.norm_topk import top_products
 from estatelens.llm.piece_counts import count_pieces
 from estatelens.llm.repeated_passages import repeated_passages
+from estatelens.llm.staging import staged
+from estatelens.llm.vector_codes import compress_vectors
 from estatelens.sources.tables import read_table
 
 SHARDS, SEQUENCE, END_ID, NEIGHBOURS = 16, 4096, 2, 20
@@ -91,6 +95,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", line_quality(F.col("text")).alias("q")).select("doc_id", "q.*")
 
 
+def scaled_vector(vector: Column, factor: int) -> Column:
+    """Components times ``factor``, rounded down; null if one is null or not finite."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * factor)))
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors of highest product with every twentieth vector.
 
@@ -114,3 +124,29 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeated_passages(read_table(spark, tables_dir, "documents"), "text", ["doc_id"])
     covered = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
     return found.select("document.doc_id", "n_bytes", covered.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, and what is lost by it.
+
+    Components are scaled by 1024 and rounded down; vectors with a component
+    that is null or not finite are left out. ``label_error`` sums the error of
+    all embeddings of a label, nulls together.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    coded, codebooks = compress_vectors(vectors.select("vec_id", "label", "embedding").select(
+        "vec_id", "label", scaled_vector(F.col("embedding"), 1024).alias("vector")), F.col("vector"), "vec_id")
+    listed = hashlib.sha256(",".join(str(x) for c in codebooks for x in c.ravel().tolist()).encode()).hexdigest()
+    coded = staged(coded.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(listed).alias("codebooks_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of every document: places of known phrases, and labels."""
+    found = scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "text")
+    return found.select(
+        "document.doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"), F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"), F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")
