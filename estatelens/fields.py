@@ -21,6 +21,10 @@ SOLD_FIELDS = (["Flooring", "ViewYN", "PoolPrivateYN"] + LISTING_FIELDS
 
 DATASET_FIELDS = {"listing": LISTING_FIELDS, "sold": SOLD_FIELDS}
 
+# Fields that a listing header names twice, in the order of their second slots.
+REPEATED_FIELDS = ["PropertyType", "ListPrice", "DaysOnMarket", "CloseDate", "LivingArea",
+                   "BuyerOfficeName", "Longitude", "UnparsedAddress", "Latitude"]
+
 # Raw extract table per dataset.
 EXTRACT_TABLES = {"listing": "listing_extract", "sold": "sold_extract"}
 

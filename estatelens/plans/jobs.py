@@ -15,13 +15,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelens.fields import CLEANING_FLAGS, DATE_FIELDS, KEY_MEASURES
+from estatelens.fields import (CLEANING_FLAGS, DATASET_FIELDS, DATE_FIELDS, KEY_MEASURES, REPEAT_SUFFIX,
+                               REPEATED_FIELDS)
 from estatelens.functions import not_missing, parse_date
 from estatelens.operators import outliers, profiling, quality, rates
+from estatelens.operators.combine import residential_filter
 from estatelens.plans.chain import ENRICH_DATE, Chain
-from estatelens.sinks.writers import (newest_version, read_or_none, replace_partition, source_folder,
+from estatelens.sinks.writers import (new_version, newest_version, read_or_none, replace_partition, source_folder,
                                       work_folder, write_version)
-from estatelens.sources import feed, manifest
+from estatelens.sources import csv_files, feed, manifest
 from estatelens.sources.tables import Tables
 
 STAGE_NAMES = {"listing": "listings", "sold": "sold"}
@@ -65,6 +67,32 @@ def run_combine(spark: SparkSession, tables_dir: str, dataset: str, out_dir: str
     return JobResult(table, path, reports)
 
 
+def run_combine_csv(spark: SparkSession, landing_dir: str, dataset: str, out_dir: str | None = None) -> JobResult:
+    """Combine the monthly CSV files of one dataset into one residential table.
+
+    Chooses one file per month below ``landing_dir`` and writes a new version
+    of ``<out>/<dataset>_combined_csv`` for dashboards: headed CSV, with missing
+    values empty and all other text unchanged. Reports expected months without
+    a file and the chosen files. Fails when no file is chosen or none has a
+    PropertyType column.
+    """
+    landed = csv_files.landed_csv_files(spark, landing_dir, dataset)
+    selected = manifest.select_monthly_files(landed)
+    known = DATASET_FIELDS[dataset] + [f"{c}{REPEAT_SUFFIX}" for c in REPEATED_FIELDS]
+    selection = manifest.collect_selection(selected, dataset, known)
+    if not selection.files:
+        raise FileNotFoundError(f"no monthly {dataset} file in {landing_dir}")
+    if "PropertyType" not in selection.layout:
+        raise KeyError(f"PropertyType column not found in {dataset} files")
+    chosen = set(selection.file_ids)
+    files = [f.asDict() for f in landed.select("file_id", "header", "crlf").collect() if f["file_id"] in chosen]
+    rows = residential_filter(csv_files.union_csv_files(spark, files, selection.layout))
+    path = _out(spark, out_dir, f"{STAGE_NAMES[dataset]}_combined_csv")
+    table = csv_files.write_csv(rows, new_version(path))
+    missing = manifest.missing_months(selected).filter(F.col("dataset") == dataset)
+    return JobResult(table, path, {"missing_months": missing, "files": selection.files})
+
+
 def run_validate(spark: SparkSession, dataset: str, combined_dir: str | None = None,
                  out_dir: str | None = None) -> JobResult:
     """Profile a combined table and write its validated copy.
