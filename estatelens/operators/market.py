@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.functions import floor_days_between, parse_date, parse_number, pct, safe_ratio, year_month
+from estatelens.functions import floor_days_between, parse_date, parse_number, pct, year_month
 from estatelens.functions.measures import measure
-from estatelens.operators.segments import median_of
+from estatelens.operators.quantiles import grouped_medians
+from estatelens.operators.segments import segment_summary
 
 
 def monthly_market_summary(clean: DataFrame, monthly_rates: DataFrame) -> DataFrame:
-    price = measure(clean, "ClosePrice")
-    g = (clean.filter(F.col("close_yrmo").isNotNull()).groupBy("close_yrmo").agg(
-        F.count(F.lit(1)).alias("sales"),
-        median_of(price).alias("median_close_price"),
-        median_of(F.col("price_per_sqft")).alias("median_price_per_sqft"),
-        median_of(measure(clean, "DaysOnMarket")).alias("median_days_on_market")))
+    g = grouped_medians(clean.filter(F.col("close_yrmo").isNotNull()), ["close_yrmo"], {
+        "median_close_price": measure(clean, "ClosePrice"),
+        "median_price_per_sqft": F.col("price_per_sqft"),
+        "median_days_on_market": measure(clean, "DaysOnMarket"),
+    }).select("close_yrmo", F.col("rows").alias("sales"), "median_close_price", "median_price_per_sqft", "median_days_on_market")
     r = monthly_rates.withColumnRenamed("year_month", "close_yrmo")
     return g.join(F.broadcast(r), "close_yrmo", "left")
 
@@ -29,10 +29,9 @@ def monthly_market_summary(clean: DataFrame, monthly_rates: DataFrame) -> DataFr
 def county_month_trend(clean: DataFrame) -> DataFrame:
     """Median sale price per county and month with the change from the
     previous calendar month (null when that month has no sales)."""
-    g = (clean.filter(F.col("CountyOrParish").isNotNull() & F.col("close_yrmo").isNotNull())
-         .groupBy("CountyOrParish", "close_yrmo")
-         .agg(F.count(F.lit(1)).alias("sales"),
-              median_of(measure(clean, "ClosePrice")).alias("median_close_price")))
+    keys = ["CountyOrParish", "close_yrmo"]
+    g = grouped_medians(clean.dropna(subset=keys), keys, {"median_close_price": measure(clean, "ClosePrice")}).select(
+        *keys, F.col("rows").alias("sales"), "median_close_price")
     w = Window.partitionBy("CountyOrParish").orderBy("close_yrmo")
     prev_key = F.date_format(F.add_months(F.to_date("close_yrmo", "yyyy-MM"), -1), "yyyy-MM")
     prev = F.when(F.lag("close_yrmo").over(w) == prev_key, F.lag("median_close_price").over(w))
@@ -43,13 +42,7 @@ def county_month_trend(clean: DataFrame) -> DataFrame:
 
 
 def district_price_summary(clean: DataFrame) -> DataFrame:
-    price = measure(clean, "ClosePrice")
-    return (clean.filter(F.col("SchoolDistrictName").isNotNull()).groupBy("SchoolDistrictName").agg(
-        F.count(price).alias("count"),
-        median_of(price).alias("median_close_price"),
-        median_of(F.col("price_per_sqft")).alias("median_price_per_sqft"),
-        median_of(measure(clean, "DaysOnMarket")).alias("median_days_on_market"),
-        median_of(F.col("price_ratio")).alias("median_price_ratio")))
+    return segment_summary(clean, ["SchoolDistrictName"])
 
 
 def office_volumes(clean: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,11 +74,10 @@ def top_offices_by_volume(clean: DataFrame, k: int = 5) -> DataFrame:
 
 def postal_code_summary(clean: DataFrame) -> DataFrame:
     pc = F.trim(F.col("PostalCode"))
-    price = measure(clean, "ClosePrice")
-    return (clean.withColumn("_pc", pc).filter(F.col("_pc").rlike("^[0-9]{5}$"))
-            .groupBy(F.col("_pc").alias("PostalCode"))
-            .agg(F.count(F.lit(1)).alias("sales"), median_of(price).alias("median_close_price"),
-                 median_of(F.col("price_per_sqft")).alias("median_price_per_sqft")))
+    rows = clean.withColumn("PostalCode", pc).filter(F.col("PostalCode").rlike("^[0-9]{5}$"))
+    return grouped_medians(rows, ["PostalCode"], {
+        "median_close_price": measure(clean, "ClosePrice"), "median_price_per_sqft": F.col("price_per_sqft"),
+    }).select("PostalCode", F.col("rows").alias("sales"), "median_close_price", "median_price_per_sqft")
 
 
 def approx_postal_percentiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -105,11 +97,10 @@ def price_reduction_summary(clean: DataFrame) -> DataFrame:
     both = F.coalesce((lp > 0) & (olp > 0), F.lit(False))
     reduced = both & F.coalesce(lp < olp, F.lit(False))
     cut = F.when(reduced, 100.0 * (olp - lp) / olp)
-    return (clean.filter(F.col("CountyOrParish").isNotNull()).groupBy("CountyOrParish")
-            .agg(F.count_if(both).alias("sales"), F.count_if(reduced).alias("reduced"),
-                 median_of(cut).alias("median_cut_pct"))
-            .withColumn("reduced_pct", pct(F.col("reduced"), F.col("sales")))
-            .select("CountyOrParish", "sales", "reduced", "reduced_pct", "median_cut_pct"))
+    found = grouped_medians(clean.filter(F.col("CountyOrParish").isNotNull()), ["CountyOrParish"],
+                            {"median_cut_pct": cut, "priced": F.when(both, F.lit(0.0))})
+    sales, reduced = F.col("priced_n"), F.col("median_cut_pct_n")
+    return found.select("CountyOrParish", sales.alias("sales"), reduced.alias("reduced"), pct(reduced, sales).alias("reduced_pct"), "median_cut_pct")
 
 
 def listing_supply_vs_sales(listings: DataFrame, sales: DataFrame) -> DataFrame:
@@ -149,6 +140,3 @@ def listing_status_mix(rows_with_month: DataFrame) -> DataFrame:
     month_rows = F.sum("rows").over(Window.partitionBy("month"))
     return g.withColumn("share_pct", pct(F.col("rows"), month_rows))
 
-
-def ratio_or_inf(a, b):
-    return safe_ratio(a, b)

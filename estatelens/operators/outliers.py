@@ -15,20 +15,15 @@ from pyspark.sql import functions as F
 
 from estatelens.fields import IQR_MULTIPLIER, KEY_MEASURES
 from estatelens.functions.measures import measure
+from estatelens.operators.quantiles import grouped_quantiles
 
 
 def iqr_fences(df: DataFrame, fields=KEY_MEASURES, k: float = IQR_MULTIPLIER) -> DataFrame:
-    """One row per field with a non-null value: field, p25, p75, iqr, lower, upper.
-
-    A single aggregate computes every field's quartiles in one pass.
-    """
-    aggs = [F.percentile(measure(df, f), F.array(F.lit(0.25), F.lit(0.75))).alias(f)
-            for f in fields]
-    wide = df.agg(*aggs)
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f)[0].alias("p25"), F.col(f)[1].alias("p75"))
-        for f in fields]))
-    q = wide.select(rows).filter(F.col("p25").isNotNull())
+    """One row per field with a non-null value: field, p25, p75, iqr, lower, upper."""
+    found = grouped_quantiles(df, [], {f: measure(df, f) for f in fields}, [0.25, 0.75])
+    q = found.select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f)["at"][0].alias("p25"), F.col(f)["at"][1].alias("p75"))
+        for f in fields]))).filter(F.col("p25").isNotNull())
     iqr = F.col("p75") - F.col("p25")
     return q.select("field", "p25", "p75", iqr.alias("iqr"),
                     (F.col("p25") - k * iqr).alias("lower"), (F.col("p75") + k * iqr).alias("upper"))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelens.fields import DATE_FIELDS, KEY_MEASURES, MISSING_THRESHOLD_PCT
-from estatelens.functions import clean_text, is_missing, nan_to_null, not_missing, parse_date, parse_number
+from estatelens.functions import clean_text, is_missing, not_missing, parse_date, parse_number
 from estatelens.fields import MISSING_TOKENS
+from estatelens.operators.quantiles import grouped_quantiles
 
 
 def _unpivot(wide: DataFrame, structs: list[Column]) -> DataFrame:
@@ -57,22 +58,12 @@ def numeric_distribution(df: DataFrame, fields=KEY_MEASURES) -> DataFrame:
         return df.sparkSession.createDataFrame(
             [], "field string, min double, max double, mean double, p25 double, "
                 "median double, p75 double, p99 double")
-    qs = F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75, 0.99)])
-    aggs = []
-    for i, f in enumerate(present):
-        v = parse_number(f)
-        aggs += [F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}"),
-                 F.avg(v).alias(f"_avg{i}"), F.percentile(v, qs).alias(f"_q{i}"),
-                 F.count(v).alias(f"_n{i}")]
-    wide = df.agg(*aggs)
-    long = _unpivot(wide, [F.struct(
-        F.lit(f).alias("field"), F.col(f"_min{i}").alias("min"), F.col(f"_max{i}").alias("max"),
-        F.col(f"_avg{i}").alias("mean"), F.col(f"_q{i}")[0].alias("p25"),
-        F.col(f"_q{i}")[1].alias("median"), F.col(f"_q{i}")[2].alias("p75"),
-        F.col(f"_q{i}")[3].alias("p99"), F.col(f"_n{i}").alias("n")) for i, f in enumerate(present)])
-    return long.filter("n > 0").select(
-        "field", "min", "max", nan_to_null(F.col("mean")).alias("mean"),
-        *[nan_to_null(F.col(c)).alias(c) for c in ("p25", "median", "p75", "p99")])
+    found = grouped_quantiles(df, [], {f: parse_number(f) for f in present}, [0.0, 1.0, 0.25, 0.5, 0.75, 0.99])
+    at = lambda f, i, name: F.col(f)["at"][i].alias(name)
+    long = _unpivot(found, [F.struct(
+        F.lit(f).alias("field"), at(f, 0, "min"), at(f, 1, "max"), F.col(f)["mean"].alias("mean"),
+        at(f, 2, "p25"), at(f, 3, "median"), at(f, 4, "p75"), at(f, 5, "p99"), F.col(f)["n"].alias("n")) for f in present])
+    return long.filter("n > 0").drop("n")
 
 
 def distinct_values(df: DataFrame, column: str = "PropertyType") -> DataFrame:

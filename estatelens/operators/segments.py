@@ -1,9 +1,8 @@
 """Market segment summaries with exact or approximate medians.
 
-Exact medians use Spark's ``percentile`` (linear interpolation, the value at
-position (n-1)q of the sorted non-null values). Its aggregation state keeps
-each distinct value of a group, so very large groups of nearly distinct
-values should use the approximate form, whose state is a bounded sketch.
+Exact medians come from distributed ranks (``grouped_medians``), so a county
+that holds most sales is no burden to a single task. The approximate form
+keeps a bounded sketch for each group and reads its input in one pass.
 """
 
 from __future__ import annotations
@@ -13,34 +12,28 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import nan_to_null
 from estatelens.functions.measures import measure
+from estatelens.operators.quantiles import grouped_medians
 
 APPROX_ACCURACY = 10000
 
 
-def median_of(c: Column, exact: bool = True, accuracy: int = APPROX_ACCURACY) -> Column:
-    if exact:
-        return nan_to_null(F.percentile(c, F.lit(0.5)))
+def approx_median(c: Column, accuracy: int = APPROX_ACCURACY) -> Column:
     return nan_to_null(F.percentile_approx(c, F.lit(0.5), accuracy).cast("double"))
 
 
-def segment_measures(df: DataFrame, exact: bool = True) -> list[Column]:
-    """count of non-null ClosePrice and four medians."""
-    price = measure(df, "ClosePrice")
-    return [
-        F.count(price).alias("count"),
-        median_of(price, exact).alias("median_close_price"),
-        median_of(F.col("price_per_sqft"), exact).alias("median_price_per_sqft"),
-        median_of(measure(df, "DaysOnMarket"), exact).alias("median_days_on_market"),
-        median_of(F.col("price_ratio"), exact).alias("median_price_ratio"),
-    ]
-
-
 def segment_summary(metrics: DataFrame, keys: list[str], exact: bool = True) -> DataFrame:
-    """Group rows with non-null keys by ``keys`` and summarise them."""
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    return metrics.filter(cond).groupBy(*keys).agg(*segment_measures(metrics, exact))
+    """Rows with non-null ``keys`` by group: count of non-null ClosePrice and four medians."""
+    measures = {
+        "median_close_price": measure(metrics, "ClosePrice"),
+        "median_price_per_sqft": F.col("price_per_sqft"),
+        "median_days_on_market": measure(metrics, "DaysOnMarket"),
+        "median_price_ratio": F.col("price_ratio"),
+    }
+    rows = metrics.dropna(subset=keys)
+    if not exact:
+        return rows.groupBy(*keys).agg(F.count(measures["median_close_price"]).alias("count"),
+                                       *[approx_median(v).alias(c) for c, v in measures.items()])
+    return grouped_medians(rows, keys, measures).select(*keys, F.col("median_close_price_n").alias("count"), *measures)
 
 
 def segment_by_type(metrics: DataFrame, exact: bool = True) -> DataFrame:

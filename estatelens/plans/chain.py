@@ -16,7 +16,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelens.fields import CLEANING_FLAGS
 from estatelens.functions.measures import drop_typed
 from estatelens.operators import combine as combine_ops
 from estatelens.operators import features, outliers, quality, rates, spatial
@@ -102,8 +101,6 @@ class Chain:
         """Rows with neither an invalid nor an outlier flag (typed measures kept)."""
         return outliers.clean_subset(self.flagged_typed)
 
-    def cleaning_flags(self) -> list[str]:
-        return list(CLEANING_FLAGS)
 
 
 def sold_chain(spark: SparkSession, tables_dir: str) -> Chain:

@@ -16,6 +16,7 @@ from estatelens.functions import file_month, parse_number, pct
 from estatelens.functions.measures import drop_typed, measure
 from estatelens.operators import history, market, outliers, profiling, rates, segments, spatial, valuation
 from estatelens.operators.quality import flag_counts
+from estatelens.operators.quantiles import grouped_medians
 from estatelens.operators.rates import monthly_rate_mean as _monthly_rate_mean
 from estatelens.operators.rates import weekly_rate_series as _weekly_rate_series
 from estatelens.plans import jobs
@@ -317,15 +318,14 @@ def before_after_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows removed by the clean split and each measure's median before and after."""
     ch = sold_chain(spark, tables_dir)
     keep = ~F.col("invalid_flag") & ~F.col("any_outlier_flag")
-    aggs = [F.count(F.lit(1)).alias("rows_before"), F.count_if(keep).alias("rows_after")]
     ft = ch.flagged_typed
-    for i, f in enumerate(KEY_MEASURES):
-        v = measure(ft, f)
-        aggs += [segments.median_of(v).alias(f"_b{i}"), segments.median_of(F.when(keep, v)).alias(f"_a{i}")]
-    wide = ft.agg(*aggs)
-    long = wide.select("rows_before", "rows_after", F.inline(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f"_b{i}").alias("median_before"),
-                 F.col(f"_a{i}").alias("median_after")) for i, f in enumerate(KEY_MEASURES)])))
+    values = {f: measure(ft, f) for f in KEY_MEASURES}
+    found = grouped_medians(ft, [], {
+        **{f"before_{f}": v for f, v in values.items()}, **{f"after_{f}": F.when(keep, v) for f, v in values.items()},
+        "kept": F.when(keep, F.lit(0.0))})
+    long = found.select(F.col("rows").alias("rows_before"), F.col("kept_n").alias("rows_after"), F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f"before_{f}").alias("median_before"),
+                 F.col(f"after_{f}").alias("median_after")) for f in KEY_MEASURES])))
     removed = F.col("rows_before") - F.col("rows_after")
     change = F.when(F.col("median_before") != 0,
                     pct(F.col("median_after") - F.col("median_before"), F.col("median_before")))
