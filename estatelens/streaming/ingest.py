@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from estatelens.fields import SOLD_FIELDS
 from estatelens.functions import parse_date, parse_number, year_month
@@ -16,11 +17,22 @@ from estatelens.sources import feed, manifest
 BATCH_COLUMN = "_batch"
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch under its own ``_batch`` partition, replacing any
-    earlier attempt of the same batch."""
+def append_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    """Add a micro-batch to the landed state at ``path``, partitioned ``by`` columns.
+
+    The batch's own partitions replace those of an earlier attempt.
+    """
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*by, BATCH_COLUMN).parquet(path))
+
+
+def landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The landed state at ``path``, or None before its first batch.
+
+    The schema keeps partition columns of their own type.
+    """
+    state = read_or_none(spark, path)
+    return None if state is None else spark.read.schema(schema).parquet(path)
 
 
 # Running monthly KPIs of closed residential sales.
@@ -56,53 +68,48 @@ def start_monthly_kpis(spark: SparkSession, rows_dir: str, schema, out_path: str
 
 # Landed sold files into the combined residential sold table.
 
-def rebuild_sold_months(spark: SparkSession, state_dir: str, out_path: str,
-                        touched_files: list[int]) -> DataFrame | None:
+def rebuild_sold_months(files: DataFrame, rows: DataFrame | None, out_path: str, touched_files: list[int]) -> DataFrame:
     """Rewrite the month partitions of the files a batch touched.
 
-    The preferred file of each month is chosen over everything landed so far,
-    so a preferred file arriving later replaces the month's rows, also when it
-    has no residential ones. Until any of its rows arrive, the month keeps the
-    rows it has. Returns the months still missing from the expected range.
+    ``files`` is all that has landed so far. The preferred file of a month is
+    chosen over these, and its rows replace those of the month at once, also when
+    none have arrived or none are residential. Only the rows of chosen files are
+    read, as ``rows`` is partitioned by file. Returns the months still missing
+    from the expected range.
     """
-    files = read_or_none(spark, posixpath.join(state_dir, "files"))
-    rows = read_or_none(spark, posixpath.join(state_dir, "rows"))
-    if files is None:
-        return None
-    files = files.drop(BATCH_COLUMN).dropDuplicates(["file_id"])
-    sel = manifest.select_monthly_files(files).filter(F.col("dataset") == "sold")
-    months = [r["month"] for r in manifest.file_manifest(files)
-              .filter(F.col("file_id").isin(touched_files)).select("month").distinct().collect()]
-    if rows is not None and months:
-        chosen = sel.filter(F.col("month").isin(months)).select("file_id", "month")
-        arrived = rows.drop(BATCH_COLUMN).join(chosen, "file_id")
-        homes = F.count_if(F.col("PropertyType") == "Residential")
-        emptied = [r["month"] for r in arrived.groupBy("month").agg(homes.alias("homes")).filter("homes = 0").collect()]
-        current = arrived.filter(F.col("PropertyType") == "Residential")
-        cols = [F.col(c) if c in current.columns else F.lit(None).cast("string").alias(c)
-                for c in SOLD_FIELDS]
-        out = current.select(*cols, "file_id", "month")
+    files = files.dropDuplicates(["file_id"])
+    selected = manifest.select_monthly_files(files).filter(F.col("dataset") == "sold")
+    touched = manifest.file_manifest(files).filter(F.col("file_id").isin(touched_files)).select("month").distinct()
+    chosen = {r["file_id"]: r["month"] for r in selected.join(touched, "month").select("file_id", "month").collect()}
+    if rows is not None and chosen:
+        month = F.create_map(*[F.lit(x) for pair in chosen.items() for x in pair])[F.col("file_id")]
+        homes = rows.filter(F.col("file_id").isin(list(chosen)) & (F.col("PropertyType") == "Residential")).withColumn("month", month)
+        columns = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in SOLD_FIELDS]
+        out = homes.select(*columns, "file_id", "month")
+        filled = {r["month"] for r in homes.select("month").distinct().collect()}
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month").parquet(out_path))
-        for month in emptied:
-            replace_partition(out.filter(F.lit(False)), out_path, month=month)
-    return manifest.missing_months(sel).filter(F.col("dataset") == "sold")
+        for emptied in set(chosen.values()) - filled:
+            replace_partition(out.filter(F.lit(False)), out_path, month=emptied)
+    return manifest.missing_months(selected).filter(F.col("dataset") == "sold")
 
 
 def start_sold_file_ingest(spark: SparkSession, files_dir: str, rows_dir: str, files_schema, rows_schema,
                            state_dir: str, out_path: str, checkpoint: str) -> list[StreamingQuery]:
     """Ingest landed manifest rows and extract rows as two streams.
 
-    Each stream appends its micro-batch idempotently to the landed state and
-    then rebuilds the affected month partitions of ``out_path``; the missing
-    months after each update go to ``<state_dir>/missing_months``.
+    Each stream adds its micro-batch to the landed state and then rebuilds the
+    affected month partitions of ``out_path``; the missing months after each
+    update go to ``<state_dir>/missing_months``.
     """
+    paths = {kind: posixpath.join(state_dir, kind) for kind in ("files", "rows")}
+
     def on_batch(kind):
         def run(batch: DataFrame, batch_id: int):
-            append_batch(batch, posixpath.join(state_dir, kind), batch_id)
+            append_batch(batch, paths[kind], batch_id, *["file_id"] * (kind == "rows"))
             touched = [r["file_id"] for r in batch.select("file_id").distinct().collect()]
-            missing = rebuild_sold_months(spark, state_dir, out_path, touched)
-            if missing is not None:
+            if (files := landed(spark, paths["files"], files_schema)) is not None:
+                missing = rebuild_sold_months(files, landed(spark, paths["rows"], rows_schema), out_path, touched)
                 missing.write.mode("overwrite").parquet(posixpath.join(state_dir, "missing_months"))
         return run
 
@@ -121,13 +128,14 @@ def start_sold_file_ingest(spark: SparkSession, files_dir: str, rows_dir: str, f
 FEED_COLUMNS = ["dataset"] + SOLD_FIELDS + ["month"]
 
 
-def rebuild_feed_months(spark: SparkSession, pages_path: str, touched: list, out_path: str,
-                        quarantine_path: str) -> None:
+def rebuild_feed_months(pages: DataFrame, touched: list, out_path: str, quarantine_path: str) -> None:
     """Recompute the (dataset, month) partitions a batch touched from all
-    landed pages of those months; only the latest run of a month counts."""
-    pages = spark.read.parquet(pages_path).drop(BATCH_COLUMN).dropDuplicates(["page_id"])
+    landed pages of those months; only the latest run of a month counts.
+
+    ``pages`` is partitioned by both, so other months are not read.
+    """
     for ds, month in touched:
-        mine = pages.filter((F.col("dataset") == ds) & (F.col("request_month") == month))
+        mine = pages.filter((F.col("dataset") == ds) & (F.col("request_month") == month)).dropDuplicates(["page_id"])
         rows = feed.extract_month(mine, ds, month)
         cols = [F.lit(ds).alias("dataset")] + [
             F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in SOLD_FIELDS]
@@ -143,10 +151,10 @@ def start_feed_ingest(spark: SparkSession, pages_dir: str, schema, state_dir: st
     quarantine = posixpath.join(state_dir, "quarantine")
 
     def run(batch: DataFrame, batch_id: int):
-        append_batch(batch, pages_path, batch_id)
+        append_batch(batch, pages_path, batch_id, "dataset", "request_month")
         touched = [(r["dataset"], r["request_month"])
                    for r in batch.select("dataset", "request_month").distinct().collect()]
-        rebuild_feed_months(spark, pages_path, touched, out_path, quarantine)
+        rebuild_feed_months(landed(spark, pages_path, schema), touched, out_path, quarantine)
 
     stream = spark.readStream.schema(schema).parquet(pages_dir)
     q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
