@@ -8,13 +8,15 @@ Spark has no spatial predicate, so the join is built from DataFrame
 operations:
 
 1. Every ring of every part is cut into edges.
-2. Each part's bounding box is covered by square grid cells. A cell keeps,
-   per part, only the edges whose latitude span meets the cell's band and
-   that reach the cell's west side: a ray cast east from a point in the cell
-   can only cross those, and any edge through the point is among them.
+2. Each part's bounding box is covered by square grid cells. A cell that no
+   edge touches lies inside the part or outside as a whole: it keeps the
+   district's name alone, or nothing. A border cell keeps, per part, only the
+   edges whose latitude span meets the cell's band and that reach the cell's
+   west side: a ray cast east from a point in the cell can only cross those,
+   and any edge through the point is among them.
 3. The cell table (one row per cell) is joined to the points on the cell key.
    Its size is measured first; below ``broadcast_limit_bytes`` it is gathered
-   once and broadcast, otherwise both sides shuffle on the cell key and
+   once in Arrow form and broadcast, otherwise both sides shuffle on the cell key and
    adaptive execution splits hot cells.
 4. Per row, array lambdas count ray crossings per part (odd means inside) and
    test the on-edge case. No row id and no shuffle of the point rows are
@@ -55,10 +57,12 @@ def district_edges(boundaries: DataFrame) -> DataFrame:
 
 
 def cell_index(boundaries: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """One row per grid cell (cx, cy) with its candidate districts and edges.
+    """One row per grid cell (cx, cy) with the districts in it.
 
-    ``districts``: array<struct<feature_id, SchoolDistrictName,
-    parts: array<array<struct<x1, y1, x2, y2>>>>>.
+    ``districts``: array<struct<feature_id, SchoolDistrictName, covers,
+    parts: array<array<struct<x1, y1, x2, y2>>>>>. ``covers`` tells that a
+    part of the district holds the whole cell; ``parts`` has the edges of those
+    whose border runs through it.
     """
     edges = district_edges(boundaries).filter(
         F.col("x1").isNotNull() & F.col("y1").isNotNull()
@@ -79,12 +83,26 @@ def cell_index(boundaries: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> Dat
     kept = cells.join(edges, ["feature_id", "part"]).filter(
         (F.least("y1", "y2") <= band_hi) & (F.greatest("y1", "y2") >= band_lo)
         & (F.greatest("x1", "x2") >= west))
+    middle = (F.col("cx") + 0.5) * s, (F.col("cy") + 0.5) * s
     per_part = kept.groupBy("cx", "cy", "feature_id", "SchoolDistrictName", "part").agg(
+        F.bool_or(_touches(west, (F.col("cx") + 1) * s + eps, band_lo, band_hi)).alias("border"),
+        (F.sum(_crosses({c: F.col(c) for c in ("x1", "y1", "x2", "y2")}, *middle)) % 2 == 1).alias("inside"),
         F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"))
-    per_district = per_part.groupBy("cx", "cy", "feature_id", "SchoolDistrictName").agg(
-        F.collect_list("edges").alias("parts"))
+    per_district = per_part.filter("border OR inside").groupBy("cx", "cy", "feature_id", "SchoolDistrictName").agg(
+        F.bool_or(~F.col("border")).alias("covers"), F.collect_list(F.when(F.col("border"), F.col("edges"))).alias("parts"))
     return per_district.groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("feature_id", "SchoolDistrictName", "parts")).alias("districts"))
+        F.collect_list(F.struct("feature_id", "SchoolDistrictName", "covers", "parts")).alias("districts"))
+
+
+def _touches(west, east, south, north):
+    """Whether an edge (x1, y1, x2, y2) may touch a box.
+
+    It does not if it lies beyond a side, or all corners on one side of its line.
+    """
+    x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
+    beside = (F.greatest(x1, x2) < west) | (F.least(x1, x2) > east) | (F.greatest(y1, y2) < south) | (F.least(y1, y2) > north)
+    sides = [F.signum((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)) for x in (west, east) for y in (south, north)]
+    return ~beside & (F.abs(sum(sides[1:], sides[0])) < 4)
 
 
 def _crosses(e, px, py):
@@ -137,7 +155,7 @@ def prepared_index(boundaries: DataFrame, cell: float = DEFAULT_CELL_DEGREES,
     if index_bytes(index) > broadcast_limit_bytes:
         return index, False
     spark = boundaries.sparkSession
-    return spark.createDataFrame(index.collect(), index.schema), True
+    return spark.createDataFrame(index.toArrow(), index.schema), True
 
 
 def assign_districts(df: DataFrame, boundaries: DataFrame, lon: str = "_lon", lat: str = "_lat",
@@ -157,10 +175,10 @@ def assign_districts(df: DataFrame, boundaries: DataFrame, lon: str = "_lon", la
     joined = keyed.join(F.broadcast(right) if small else right, ["_cx", "_cy"], "left")
     px, py = F.col(lon), F.col(lat)
     cands = F.coalesce(F.col("districts"), F.array().cast(
-        "array<struct<feature_id:bigint,SchoolDistrictName:string,"
+        "array<struct<feature_id:bigint,SchoolDistrictName:string,covers:boolean,"
         "parts:array<array<struct<x1:double,y1:double,x2:double,y2:double>>>>>"))
     matches = F.transform(
-        F.filter(cands, lambda d: F.exists(d["parts"], lambda p: _strictly_inside(p, px, py))),
+        F.filter(cands, lambda d: d["covers"] | F.exists(d["parts"], lambda p: _strictly_inside(p, px, py))),
         lambda d: F.struct(d["feature_id"].alias("feature_id"),
                            d["SchoolDistrictName"].alias("SchoolDistrictName")))
     boundary = F.exists(cands, lambda d: _on_boundary(d, px, py))

@@ -43,6 +43,20 @@ def newest_version(spark: SparkSession, path: str) -> str | None:
     return max((f.getPath().getParent().toString() for f in done or []), default=None)
 
 
+def expired_versions(spark: SparkSession, path: str, days: float) -> list[str]:
+    """Folders of versions that a newer one replaced more than ``days`` days ago.
+
+    Nothing reads them any more once jobs older than that have ended, so whoever
+    owns the table may delete them. The newest finished version is never listed.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    made = sorted((f.getPath().getParent().toString(), f.getModificationTime())
+                  for f in fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "v*/_SUCCESS")) or [])
+    limit = (time.time() - days * 86400) * 1000
+    return [old for (old, _), (_, replaced) in zip(made, made[1:]) if replaced < limit]
+
+
 def write_version(df: DataFrame, path: str, observe: dict | None = None) -> tuple[DataFrame, dict]:
     """Write ``df`` as the new version of the table at ``path``.
 

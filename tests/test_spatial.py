@@ -89,6 +89,16 @@ def test_grid_agrees_with_brute_force(spark):
         assert run(spark, shapes, pts, cell=cell) == expected
 
 
+def test_only_border_cells_carry_edges(spark):
+    index = spatial.cell_index(district_boundaries(districts(spark, [("sq", SQUARE_WITH_HOLE, None)])), 0.1)
+    cells = {(r["cx"], r["cy"]): r["districts"][0] for r in index.collect()}
+    assert cells[30, 30]["covers"] and cells[30, 30]["parts"] == []
+    assert (15, 15) not in cells  # inside the hole
+    assert not cells[0, 5]["covers"] and len(cells[0, 5]["parts"][0]) == 2
+    with_edges = sum(bool(d["parts"]) for d in cells.values())
+    assert with_edges < 350 < 1000 < len(cells)  # the sides lie on cell edges, so cells on both sides of them count
+
+
 def test_every_row_kept_once(spark):
     b = district_boundaries(districts(spark, [("sq", SQUARE_WITH_HOLE, None)]))
     pts = spark.createDataFrame([(1, 3.0, 3.0), (1, 3.0, 3.0), (2, None, 1.0)], "id int, _lon double, _lat double")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from estatelens.operators import outliers, profiling, quality, segments, valuation
 from estatelens.operators.combine import combine_months
 from estatelens.plans import jobs
-from estatelens.sinks.writers import write_version
+from estatelens.sinks.writers import expired_versions, newest_version, write_version
 from estatelens.sources import feed
 from estatelens.sources.manifest import select_monthly_files
 from estatelens.sources.tables import Tables
@@ -198,3 +198,14 @@ def test_valuation_takes_any_number_of_counties(spark):
                                      "ListingKey string, CountyOrParish string, ListPrice string")
     got = valuation.train(df, max_iter=3).estimate(listings).collect()
     assert len(got) == 3 and all(0 < r["estimated_price"] < 1e7 for r in got)
+
+
+def test_replaced_versions_expire(spark, scratch):
+    path = os.path.join(scratch, "table")
+    for n in range(3):
+        write_version(spark.range(n), path)
+    os.makedirs(os.path.join(path, "v99999999999999999999"))  # a write that never ended
+    assert spark.read.parquet(newest_version(spark, path)).count() == 2
+    old = expired_versions(spark, path, 0)
+    assert [spark.read.parquet(p).count() for p in old] == [0, 1]
+    assert expired_versions(spark, path, 1) == [] == expired_versions(spark, os.path.join(scratch, "none"), 0)
