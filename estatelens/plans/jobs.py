@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from estatelens.fields import (CLEANING_FLAGS, DATASET_FIELDS, DATE_FIELDS, KEY_MEASURES, REPEAT_SUFFIX,
                                REPEATED_FIELDS)
 from estatelens.functions import not_missing, parse_date
-from estatelens.operators import outliers, profiling, quality, rates
+from estatelens.operators import history, outliers, profiling, quality, rates
 from estatelens.operators.combine import residential_filter
 from estatelens.plans.chain import ENRICH_DATE, Chain
 from estatelens.sinks.writers import (new_version, newest_version, read_or_none, replace_partition, source_folder,
@@ -221,3 +221,19 @@ def run_latest_state(spark: SparkSession, tables_dir: str, incoming: DataFrame,
     table = spark.read.parquet(path).filter(F.col("version") == version + 1).drop("version")
     return JobResult(table, path, {"version": version + 1})
 
+
+def run_listing_history(spark: SparkSession, rows: DataFrame, out_dir: str | None = None, merge: bool = True) -> JobResult:
+    """Merge landed listing rows into the history of status and asking price.
+
+    ``rows`` has ListingKey, landed_at, MlsStatus and list_price. Every observed
+    state is kept in ``<out>/listing_states``, from which ``<out>/listing_history``
+    is written anew, so files may be merged in any order and more than once.
+    Without ``merge`` the history starts afresh with ``rows``.
+    """
+    states_path, path = _out(spark, out_dir, "listing_states"), _out(spark, out_dir, "listing_history")
+    states = history.observed_states(rows)
+    if merge and (known := newest_version(spark, states_path)):
+        states = history.observed_states(states.unionByName(spark.read.parquet(known)))
+    states, _ = write_version(states, states_path)
+    table, m = write_version(history.state_intervals(states), path)
+    return JobResult(table, path, {"rows": m["rows"]})

@@ -14,13 +14,13 @@ from estatelens.fields import (CLEANING_FLAGS, DATE_FIELDS, EXTRACT_TABLES, KEY_
                                LISTING_FIELDS)
 from estatelens.functions import file_month, parse_number, pct
 from estatelens.functions.measures import drop_typed, measure
-from estatelens.operators import history, market, outliers, profiling, rates, segments, spatial, valuation
+from estatelens.operators import history, market, outliers, price_index, profiling, rates, segments, spatial, valuation, waiting
 from estatelens.operators.quality import flag_counts
 from estatelens.operators.quantiles import grouped_medians
 from estatelens.operators.rates import monthly_rate_mean as _monthly_rate_mean
 from estatelens.operators.rates import weekly_rate_series as _weekly_rate_series
 from estatelens.plans import jobs
-from estatelens.plans.chain import Chain, listing_chain, sold_chain
+from estatelens.plans.chain import ENRICH_DATE, Chain, listing_chain, sold_chain
 from estatelens.sources import feed
 from estatelens.sources import manifest
 from estatelens.sources.districts import district_boundaries as _district_boundaries
@@ -170,6 +170,12 @@ def enrich_listings_with_rates(spark: SparkSession, tables_dir: str) -> DataFram
     return _enriched_job(spark, tables_dir, "listing").table
 
 
+def preview(spark: SparkSession, tables_dir: str, rows: int = 5) -> DataFrame:
+    """A few rows of each enriched table, for a quick look at the join."""
+    return _union_by_dataset({ds: ch.enriched.select(F.col(ENRICH_DATE[ds]).alias("date"), "year_month", "rate_30yr_fixed").limit(rows)
+                              for ds, ch in _chains(spark, tables_dir).items()})
+
+
 def rate_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched rows without a rate, and their months, per dataset."""
     frames = {}
@@ -391,6 +397,17 @@ def price_reduction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.price_reduction_summary(sold_chain(spark, tables_dir).clean_split)
 
 
+def quality_adjusted_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price level of a home of equal size and county; 2024-01 is 100."""
+    return price_index.quality_adjusted_price_index(sold_chain(spark, tables_dir).clean_split)
+
+
+def time_to_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days until half of a county's homes find a buyer, homes still waiting included."""
+    ch = listing_chain(spark, tables_dir)
+    return waiting.time_to_contract(_landed(ch.combined.union, ch.tables))
+
+
 def listing_supply_vs_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     ch = _chains(spark, tables_dir)
     return market.listing_supply_vs_sales(ch["listing"].residential, ch["sold"].residential)
@@ -430,6 +447,11 @@ def _file_months(t: Tables) -> DataFrame:
     return t["extract_files"].select("file_id", file_month("file_name").alias("month"))
 
 
+def _landed(rows: DataFrame, t: Tables) -> DataFrame:
+    """Extract rows with the time their file landed; rows of no known file go."""
+    return rows.join(F.broadcast(t["extract_files"].select("file_id", "landed_at")), "file_id")
+
+
 def duplicate_listing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing keys held by several raw extract rows, and how the copies differ."""
     t = Tables(spark, tables_dir)
@@ -459,6 +481,33 @@ def latest_listing_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.latest_rows(rows, ch.tables["extract_files"], value_cols)
 
 
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the history of status and asking price over all landed listing files."""
+    t = Tables(spark, tables_dir)
+    rows = _landed(t["listing_extract"], t).select("ListingKey", "landed_at", "MlsStatus", parse_number("ListPrice").alias("list_price"))
+    return jobs.run_listing_history(spark, rows, merge=False).table
+
+
+def closed_listing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each closed listing has its sale, with the same date and price."""
+    ch = _chains(spark, tables_dir)
+    return history.closed_listing_check(ch["listing"].residential, ch["sold"].residential)
+
+
+def left_out_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file that no combined table reads: the listings and changes it alone holds."""
+    t = Tables(spark, tables_dir)
+    chosen = manifest.select_monthly_files(t["extract_files"]).select("file_id", F.lit(True).alias("selected"))
+    files = t["extract_files"].join(chosen, "file_id", "left").fillna(False, "selected")
+    found = None
+    for ds in DATASETS:
+        mine = files.filter(F.col("dataset") == ds)
+        part = history.left_out_files(t[EXTRACT_TABLES[ds]], mine.select("file_id", "selected"), ["file_id", *manifest.FILL_COLUMNS])
+        part = mine.select("dataset", "file_id", "file_name").join(part, "file_id")
+        found = part if found is None else found.unionByName(part)
+    return found.select("dataset", "file_id", "file_name", "rows", "keys", "lost_keys", "changed_keys")
+
+
 def relisted_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.relisted_properties(listing_chain(spark, tables_dir).residential)
 

@@ -21,6 +21,10 @@ from estatelens.fields import END_MONTH, REPEAT_SUFFIX, START_MONTH
 from estatelens.functions import file_month, is_filled_file, month_sequence
 
 
+#: The trailing columns of refilled files.
+FILL_COLUMNS = ["FillBatch", "FillNote"]
+
+
 def file_manifest(extract_files: DataFrame) -> DataFrame:
     """Every landed file with its month, refill marker and trimmed header."""
     filled = is_filled_file("file_name")
