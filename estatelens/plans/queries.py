@@ -14,7 +14,7 @@ from estatelens.fields import (CLEANING_FLAGS, DATE_FIELDS, EXTRACT_TABLES, KEY_
                                LISTING_FIELDS)
 from estatelens.functions import file_month, parse_number, pct
 from estatelens.functions.measures import drop_typed, measure
-from estatelens.operators import history, market, outliers, price_index, profiling, rates, segments, spatial, valuation, waiting
+from estatelens.operators import comparables, history, market, outliers, price_index, profiling, rates, segments, spatial, valuation, waiting
 from estatelens.operators.quality import flag_counts
 from estatelens.operators.quantiles import grouped_medians
 from estatelens.operators.rates import monthly_rate_mean as _monthly_rate_mean
@@ -402,6 +402,13 @@ def quality_adjusted_price_index(spark: SparkSession, tables_dir: str) -> DataFr
     return price_index.quality_adjusted_price_index(sold_chain(spark, tables_dir).clean_split)
 
 
+def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest recent sales of the same kind for every active home."""
+    ch = listing_chain(spark, tables_dir)
+    homes = comparables.active_homes(_landed(ch.combined.union, ch.tables))
+    return comparables.comparable_sales(homes, comparables.past_sales(sold_chain(spark, tables_dir).clean_split))
+
+
 def time_to_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days until half of a county's homes find a buyer, homes still waiting included."""
     ch = listing_chain(spark, tables_dir)
