@@ -14,7 +14,7 @@ from estatelens.fields import (CLEANING_FLAGS, DATE_FIELDS, EXTRACT_TABLES, KEY_
                                LISTING_FIELDS)
 from estatelens.functions import file_month, parse_number, pct
 from estatelens.functions.measures import drop_typed, measure
-from estatelens.operators import comparables, history, market, outliers, price_index, profiling, rates, segments, spatial, valuation, waiting
+from estatelens.operators import comparables, history, homes, market, outliers, price_index, profiling, rates, segments, spatial, valuation, waiting
 from estatelens.operators.quality import flag_counts
 from estatelens.operators.quantiles import grouped_medians
 from estatelens.operators.rates import monthly_rate_mean as _monthly_rate_mean
@@ -495,6 +495,12 @@ def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.run_listing_history(spark, rows, merge=False).table
 
 
+def home_market_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every home from its first listing to its sale, relistings included."""
+    ch = _chains(spark, tables_dir)
+    return homes.home_market_history(ch["listing"].residential, ch["sold"].residential)
+
+
 def closed_listing_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each closed listing has its sale, with the same date and price."""
     ch = _chains(spark, tables_dir)
