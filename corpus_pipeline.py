@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which
 is written and read again as the next one's ``docs``. All but the last return
 the columns of the documents.
+
+Documents without text or words don't pass the first stage. Of repeated rows one
+stays. Without documents every stage returns an empty table.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.credential_scan import masked, scan_credentials
 from estatelens.llm.curve_packing import pack_documents
-from estatelens.llm.line_quality import cleaned, line_quality
+from estatelens.llm.line_quality import kept_texts
 from estatelens.llm.mixture import mix_sources
 from estatelens.llm.ngram_join import near_duplicates
 from estatelens.llm.queries import END_ID, SEQUENCE, word_vocabulary
@@ -28,8 +31,8 @@ def _documents(rows: DataFrame, like: DataFrame, text: Column | None = None) ->
 
 def keep_good_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove failed lines, and documents that fail as a whole."""
-    judged = docs.select(F.struct("*").alias("document"), line_quality(docs["text"]).alias("quality"), cleaned(docs["text"]).alias("clean"))
-    return _documents(judged.where("quality.kept"), docs, F.col("clean"))
+    judged = docs.select(F.struct("*").alias("document"), kept_texts(docs["text"]).alias("judged"))
+    return _documents(judged.where("judged.kept"), docs, F.col("judged.text"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

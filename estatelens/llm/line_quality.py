@@ -2,13 +2,15 @@
 
 A line fails when it is navigation (separators between its words), shouting
 (a symbol or a repeated mark after most words), full of symbols, repetitive (words said
-twice and more in a row), or a known notice. A text is rejected when more than a set share of
+twice and more in a row), or mostly phrases of known notices. A text is rejected when more than a set share of
 its word characters stood in failed lines.
 """
 
 from __future__ import annotations
 
+import functools
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,11 @@ MAX_SEPARATORS, MAX_MARKED = 0.2, 0.5
 MAX_SYMBOLS = 0.3
 #: Largest share of words that may equal the word before, in lines from so many words.
 REPETITIVE_FROM, MAX_STUTTER = 8, 0.3
-#: Phrases of notices that sites add to their texts.
+#: Least share of a line's words in phrases of notices that sites add to their texts, and those phrases.
+NOTICE_SHARE = 0.5
 NOTICES = re.compile(
-    r"all rights reserved|cookie policy|privacy policy|terms of (use|service)|sign up|log in|"
-    r"subscribe|click here|read more|share this|enable javascript|lorem ipsum", re.IGNORECASE)
+    r"\b(all rights reserved|cookie policy|privacy policy|terms of (use|service)|sign up|log in|"
+    r"subscribe|click here|read more|share this|enable javascript|lorem ipsum)\b", re.IGNORECASE)
 #: Characters that are neither of words nor marks of a sentence, and those marks.
 SYMBOLS = (r"#$%&*+/<=>@\\^_`|~\u00a2-\u00a9\u00ac-\u00b1\u00b4\u00b6\u00b8\u00d7\u00f7\u2020-\u2023\u2030-\u2038\u203b-\u205e"
            r"\u20a0-\u20cf\u2100-\u2bff\uff03-\uff06\uff0a\uff0b\uff0f\uff1c-\uff1e\uff20\U0001f000-\U0001faff")
@@ -65,7 +68,8 @@ def line_fails(line: str) -> bool:
     stutter = sum(a == b for a, b in zip(words, words[1:]))
     if len(words) >= REPETITIVE_FROM and stutter > MAX_STUTTER * len(words):
         return True
-    return len(words) <= 12 and NOTICES.search(line) is not None
+    noticed = sum(len(m[0].split()) for m in NOTICES.finditer(line))
+    return noticed > 0 and noticed >= NOTICE_SHARE * len(words)
 
 
 def _measure(data: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
@@ -101,14 +105,17 @@ def _measure(data: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def judge(texts: pa.Array) -> pa.Array:
-    """Counts and verdict of each text, as ``TYPE``; a null is an empty text."""
+def judge(texts: pa.Array, fails: Callable[[str], bool] = line_fails) -> pa.Array:
+    """Counts and verdict of each text, as ``TYPE``; a null is an empty text.
+
+    White space counts for nothing, in words and in what is lost.
+    """
     parts = [_measure(data, at) for _, data, at in wh.slices(texts)]
     columns = {k: np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, np.int64)
                for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
     failed, lost = np.zeros(len(texts), np.int64), np.zeros(len(texts))
     for i, text in enumerate(texts.to_pylist()):
-        verdicts = [(line_fails(line), len(line)) for line in (text or "").split("\n")]
+        verdicts = [(fails(line), sum(map(len, line.split()))) for line in (text or "").split("\n")]
         failed[i] = sum(bad for bad, _ in verdicts)
         lost[i] = sum(n for bad, n in verdicts if bad) / max(1, sum(n for _, n in verdicts))
     n = columns["n_words"]
@@ -123,14 +130,19 @@ def line_quality(text: Column) -> Column:
     Nulls and texts without words have counts of zero and aren't kept. Equal
     texts get equal verdicts. Lines and windows never cross texts.
     """
-    return F.arrow_udf(judge, TYPE)(text)
+    return F.arrow_udf(lambda texts: judge(texts), TYPE)(text)
 
 
-def clean_text(text: str | None) -> str | None:
-    """The text without its failed lines; null stays null."""
-    return None if text is None else "\n".join(x for x in text.split("\n") if not line_fails(x))
+def kept_texts(text: Column) -> Column:
+    """Struct of the verdict ``kept`` and, where it is true, the ``text`` without its failed lines.
 
-
-def cleaned(text: Column) -> Column:
-    """Each text without its failed lines."""
-    return F.arrow_udf(lambda texts: pa.array([clean_text(x) for x in texts.to_pylist()], pa.string()), "string")(text)
+    Each line is judged once for both; a filter on the verdict doesn't repeat the work. Nulls and texts without words aren't kept.
+    """
+    def run(texts: pa.Array) -> pa.Array:
+        fails = functools.cache(line_fails)
+        kept = judge(texts, fails).field("kept")
+        clean = [None if not good else "\n".join(x for x in t.split("\n") if not fails(x))
+                 for t, good in zip(texts.to_pylist(), kept.to_pylist())]
+        return pa.StructArray.from_arrays([kept, pa.array(clean, pa.string())], names=["kept", "text"])
+
+    return F.arrow_udf(run, "struct<kept:boolean,text:string>").asNondeterministic()(text)
