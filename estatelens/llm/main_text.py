@@ -5,7 +5,8 @@ adverts and the like count as one empty line each. Text lengths are summed over
 sliding windows of lines; a dive of the sum to zero ends a stretch of text, and
 stretches in which it surges past a threshold are the main text. The element that
 marks an article is a hint: its edges end stretches too, and its text goes before
-other text unless more text surges outside it.
+other text unless more text surges outside it. A form, or an element whose class
+sounds like a menu or a widget, is read all the same if it holds the page's article.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ HINTS = re.compile(
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|"
     r"share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.IGNORECASE)
 
+#: Those among them that may hold articles of their own, such as comments.
+ASIDES = re.compile(r"(?<![a-z])(comments?|disqus|related|replies)(?![a-z])", re.IGNORECASE)
+#: Where an article starts, and its heading on pages that mark none.
+ARTICLE, HEADING = (re.compile(rf"<({x})(?=[\s/>])", re.IGNORECASE) for x in ("article|main", "h1"))
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)"
     r"(?P<attributes>(?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*?)(?:>|\Z)", re.DOTALL)
@@ -52,6 +58,11 @@ def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
     return any(HINTS.search("".join(m)) for m in _NAMED.findall(attributes))
 
 
+def _may_hold_article(tag: str, attributes: str) -> bool:
+    """Whether a skipped element could be wrapped around a whole page."""
+    return (tag == "form" or tag not in SKIPPED and tag != "header") and not any(ASIDES.search("".join(m)) for m in _NAMED.findall(attributes))
+
+
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """The text of each block in page order, and whether a marked article holds it.
 
@@ -61,6 +72,11 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
     parts: list[str] = []
     skipping, depth, article = "", 0, 0
     at = 0
+    marks = [m.start() for m in ARTICLE.finditer(page)] or [m.start() for m in HEADING.finditer(page)][:1]
+    wrapper = None  # where the text of a skipped element begins that could hold the article
+
+    def holds_article(end: int) -> bool:
+        return wrapper is not None and bool(marks) and wrapper <= marks[0] and marks[-1] < end
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -68,11 +84,15 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             lines.append((text, article > 0))
         parts.clear()
 
-    while at < len(page):
+    while at < len(page) or skipping and holds_article(at):
         token = _TOKEN.search(page, at)
         if not skipping:
             parts.append(page[at:token.start() if token else len(page)])
         if not token:
+            if skipping and holds_article(len(page)):
+                at, skipping = wrapper, ""
+                lines.pop()
+                continue
             break
         at = token.end()
         if not token["tag"]:
@@ -86,10 +106,14 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
                 depth += -1 if ends else 1
             if not depth:
                 skipping = ""
+                if holds_article(at):
+                    at = wrapper
+                    lines.pop()
         elif not ends and _is_skipped(tag, token["attributes"], article > 0):
             finish()
             if tag not in VOID:
                 skipping, depth = tag, 1
+                wrapper = at if _may_hold_article(tag, token["attributes"]) else None
             lines.append(("", article > 0))
         elif tag in BLOCKS:
             finish()

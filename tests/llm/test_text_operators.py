@@ -105,3 +105,16 @@ def test_hilbert_neighbours_touch():
     assert sorted(keys) == list(range(512))
     assert np.abs(np.diff(points[np.argsort(keys)], axis=0)).sum(axis=1).max() == 1
     assert os.path.basename(word_vocabulary("/x")) == "word_bpe_49k.json"
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<form id=page>", "</form>"), ("<form>", ""), ('<div class="post widget">', "</div>"), ('<div class="has-sidebar"><form>', "</form></div>"),
+    ('<div id="social"><div class="widget">', "</div></div>")])
+@pytest.mark.parametrize("mark", ["article", "div"])
+def test_article_inside_a_wrapper(start, end, mark):
+    """A form around the page, or a class that sounds like a widget, hides no article."""
+    text = ["A heading", *["One sentence after another tells what happened on the river that day. " * 3] * 3]
+    article = f"<{mark}><h1>{text[0]}</h1>" + "".join(f"<p>{t}</p>" for t in text[1:]) + f"</{mark}>"
+    rest = '<div class="sidebar"><p>Other things to read on this site, one after another, in a long list of links that never ends.</p></div>'
+    page = f"<html><body><nav>Home</nav>{start}{article}{rest}<div class=comments><p>{'I liked it. ' * 30}</p></div>{end}</body></html>"
+    assert main_text(page).split("\n\n") == [t.strip() for t in text]
