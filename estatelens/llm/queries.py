@@ -69,11 +69,13 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of every document, with row counts that differ by one at most."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    text = F.coalesce(F.col("document.text"), F.lit(""))
-    return assign_shards(docs, "doc_id", "text", SHARDS).select(
-        "document.doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64("text").alias("content"))  # texts themselves are not shuffled
+    return assign_shards(docs, "doc_id", "content", SHARDS).select(
+        "document.doc_id", "document.size", "document.text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
