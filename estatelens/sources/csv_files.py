@@ -38,7 +38,7 @@ def read_header(spark: SparkSession, path: str) -> tuple[list[str], bool]:
             text += "\n" + lines.next()
     finally:
         stream.close()
-    return next(csv.reader([text.removeprefix("﻿").removesuffix("\r")]), []), text.endswith("\r")
+    return next(csv.reader([text.removeprefix("\ufeff").removesuffix("\r")]), []), text.endswith("\r")
 
 
 def landed_csv_files(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
