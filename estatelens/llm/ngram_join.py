@@ -1,21 +1,22 @@
-"""Near-duplicate documents by a sparse product of documents and word n-grams.
-
-Documents with equal sets of n-grams are one row of the incidence matrix. Each
-row keeps its ``SKETCH`` n-grams of smallest hash, a random sample on which
-similar rows agree. The product of the matrix with itself is taken column by
-column. Two bounds that follow from the set sizes keep it sparse: a row whose
-sampled n-grams occur elsewhere too rarely has no partner, and partners must
-share one of the row's rarest sampled n-grams, so frequent columns are left out.
-Where even the rarest is frequent, the column is taken in blocks of rows that
-agree on several random n-grams: texts that share a passage but little else fall
-into different blocks. Pairs of a block are not listed all: its rows first meet
-a few hubs, and only pairs that are still in different components are compared
-after that. Pairs that share too few sampled n-grams are dropped; for all others
-the exact overlap of both whole texts is counted.
+"""Near-duplicate documents by a blocked sparse product of documents and word n-grams.
+
+Documents with equal sets of n-grams are one row of the incidence matrix. Two rows
+are similar if their overlap reaches a share of their union, so each needs a least
+overlap that follows from its size. Rows that can't reach theirs are discarded, first
+by a part of their n-grams, then by all of them. What is left is multiplied in blocks:
+rows that share a rare n-gram come into the same home, a home is cut into units of
+bounded size, and a task adds up the overlaps of a unit's rows column by column. It
+returns links that join components, never pairs. All bounds are exact.
+
+First every unit is multiplied with itself and with a few hub rows of its home. That
+joins most copies, and units of one component needn't meet each other any more. Then
+the units that may still hold links between them are multiplied.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,18 +28,13 @@ from estatelens.llm.staging import staged
 
 #: Words in an n-gram, and the least similarity in percent.
 WORDS, PERCENT = 5, 75
-#: Sampled n-grams of a row, and how many of them two similar rows share at
-#: least: of 40 draws that agree with a chance of 0.75 or more, fewer than 13
-#: agree once in 10**8 pairs.
-SKETCH, SHARED = 40, 13
-#: Rows of a column from which it is taken in blocks, the random n-grams on which
-#: rows of a block agree, and the ways in which blocks are made. Two similar rows
-#: share no block once in 10**7 pairs; with a similarity of 0.2 one pair in 200 shares one.
-FREQUENT, AGREE, WAYS = 32, 6, 84
-#: Hubs that the rows of a column meet, round by round, if it has more than a few rows.
-HUBS, FEW = (2, 8, 24), 16
+#: The first look at a row finds one in so many of the n-grams that similar rows share.
+FIRST_LOOK = 8
+#: N-grams of a unit, rows that meet all units of their home at once, and how often
+#: rows take over the home of a neighbour.
+UNIT, HUBS, SPREADS = 1 << 18, 4, 2
 
-_ORDERS = np.random.default_rng(5).integers(0, 1 << 63, AGREE * WAYS, np.uint64) * np.uint64(2) + np.uint64(1)
+_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -63,115 +59,167 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def _sketches(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts)
-    digest = [np.array([x.sum(dtype=np.uint64), wh.mix(x ^ np.uint64(len(x))).sum(dtype=np.uint64)]).tobytes() for x in sets]
-    return pa.StructArray.from_arrays(
-        [pa.array([len(x) for x in sets], pa.int64()), pa.array(digest, pa.binary()),
-         pa.array([x[:SKETCH].view(np.int64) for x in sets], pa.list_(pa.int64()))], names=["n", "digest", "sketch"])
-
-
-def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    a, b = a.dictionary_encode(), b.dictionary_encode()  # a text is in many pairs
-    sets_a, sets_b, out = shingle_sets(a.dictionary), shingle_sets(b.dictionary), []
-    for i, j in zip(a.indices.to_pylist(), b.indices.to_pylist()):
-        x, y = sets_a[i], sets_b[j]
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(both > 0 and 100 * both >= PERCENT * (len(x) + len(y) - both))
-    return pa.array(out, pa.bool_())
-
-
-def are_similar(a: Column, b: Column) -> Column:
-    """Whether two texts share enough n-grams, counted exactly."""
-    return F.arrow_udf(_similar, "boolean")(a, b)
+def least_overlap(n: int) -> int:
+    """N-grams that a row of ``n`` shares at least with any similar row."""
+    return -(-n * PERCENT // 100)
 
 
-def rare_columns(rows: DataFrame) -> DataFrame:
-    """The columns in which a row may meet a partner: ``column``, ``node``, ``n``.
+def first_look(n: int) -> tuple[int, int]:
+    """How many n-grams of smallest hash to look at, and how many of them a similar row shares.
 
-    Takes rows of ``node``, ``n`` and ``sketch``. Of a row's sampled n-grams
-    all but the ``SHARED`` most frequent and one are enough to find a partner.
+    If two rows share m n-grams, the first k of these stand among the first
+    n - m + k of either row. The smaller of both rows sets k.
     """
-    entries = rows.select("node", "n", F.explode("sketch").alias("column"))
-    often = entries.groupBy("column").agg(F.count("*").alias("rows")).where("rows > 1")
-    need = F.least(F.lit(SHARED), F.ceil(F.col("n") * PERCENT / 100)).cast("int")
-    rare = (entries.join(often, "column").groupBy("node", "n")
-            .agg(F.array_sort(F.collect_list(F.struct("rows", "column"))).alias("shared"))
-            .where(F.size("shared") >= need)
-            .select("node", "n", F.explode(F.slice("shared", F.lit(1), F.size("shared") - need + 1)).alias("s"))
-            .select("node", "n", "s.column"))
-    several = rare.groupBy("column").agg(F.count("*").alias("rows")).where("rows > 1")
-    return rare.join(several, "column")
-
-
-def block_keys(hashes: np.ndarray) -> np.ndarray:
-    """The blocks of a row with these n-grams, one for each way.
-
-    A way orders all n-grams at random ``AGREE`` times; rows with the same first
-    n-gram each time are in one block.
-    """
-    first = np.full(len(_ORDERS), np.iinfo(np.uint64).max)
-    for i in range(0, len(hashes), 256):
-        first = np.minimum(first, (hashes[i:i + 256] * _ORDERS[:, None]).min(axis=1))
-    parts = wh.mix(first).reshape(WAYS, AGREE) * _ORDERS[:AGREE]
-    return wh.mix(parts.sum(axis=1, dtype=np.uint64) + np.arange(WAYS, dtype=np.uint64))
-
+    k = lambda size: -(-least_overlap(size) // FIRST_LOOK)
+    return n - least_overlap(n) + k(n), k(least_overlap(n))
 
-def _blocks(texts: pa.Array) -> pa.Array:
-    return pa.array([block_keys(x).view(np.int64) for x in shingle_sets(texts)], pa.list_(pa.int64()))
 
-
-def in_blocks(columns: DataFrame, texts: DataFrame) -> DataFrame:
-    """``columns`` with the blocks of their rows in place of the frequent ones."""
-    frequent = columns.where(F.col("rows") > FREQUENT).select("node", "n").distinct()
-    blocks = staged(texts.drop("n").join(frequent, "node").select("node", "n", F.explode(F.arrow_udf(_blocks, "array<bigint>")("text")).alias("column")))
-    several = blocks.groupBy("column").agg(F.count("*").alias("rows")).where("rows > 1")
-    return columns.where(F.col("rows") <= FREQUENT).unionByName(blocks.join(several, "column").select(columns.columns))
+def _heads(texts: pa.Array) -> pa.Array:
+    sets = shingle_sets(texts)
+    looks = [first_look(len(x)) for x in sets]
+    digest = [np.array([x.sum(dtype=np.uint64), wh.mix(x ^ np.uint64(len(x))).sum(dtype=np.uint64)]).tobytes() for x in sets]
+    return pa.StructArray.from_arrays(
+        [pa.array([len(x) for x in sets], pa.int64()), pa.array(digest, pa.binary()), pa.array([k for _, k in looks], pa.int64()),
+         pa.array([x[:p].view(np.int64) for x, (p, _) in zip(sets, looks)], pa.list_(pa.int64()))], names=["n", "digest", "need", "grams"])
 
 
-def _open_members(columns: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows of the columns whose rows aren't all in one component yet."""
-    members = (columns.join(labels, "node", "left")
-               .select("column", "node", "n", "rows", F.coalesce("component", "node").alias("component")))
-    mixed = members.groupBy("column").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    return staged(members.join(mixed.select("column"), "column"))
+def _all_grams(texts: pa.Array) -> pa.Array:
+    return pa.array([x.view(np.int64) for x in shingle_sets(texts)], pa.list_(pa.int64()))
 
 
-def _hubs(members: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-    """Each row in its most frequent column, and that many random rows of each column."""
-    home = members.groupBy("node").agg(F.max(F.struct("rows", "column")).alias("home"))
-    members = members.join(home, "node").where(F.col("column") == F.col("home.column")).drop("home")
-    seeds = F.explode(F.array(*[F.lit(number * 100 + i) for i in range(number)]))
-    hubs = members.withColumn("seed", seeds).groupBy("column", "seed").agg(
-        F.min_by(F.struct("node", "n", "component"), F.xxhash64("node", "seed")).alias("hub"))
-    return members, hubs.select("column", "hub.*").distinct()
+def shared_columns(rows: DataFrame) -> DataFrame:
+    """The entries of ``rows`` (node, grams) in columns of several rows: ``node``, ``column``, ``rows``."""
+    entries = rows.select("node", F.explode("grams").alias("column"))
+    return entries.join(entries.groupBy("column").agg(F.count("*").alias("rows")).where("rows > 1"), "column")
 
 
-def _open_pairs(members: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one column in different components, near enough in size."""
-    a, b = members.alias("a"), others.alias("b")
-    return (a.join(b, F.col("a.column") == F.col("b.column"))
-            .where((F.col("a.component") != F.col("b.component"))
-                   & (100 * F.least("a.n", "b.n") >= PERCENT * F.greatest("a.n", "b.n")))
-            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
+def promising_rows(texts: DataFrame) -> DataFrame:
+    """Rows that share enough n-grams with others, from ``node`` and ``text``.
 
+    Returns ``node``, ``n``, the shared ``grams`` from rare to frequent, and
+    ``rare``: one of these is shared with any similar row.
+    """
+    sets = staged(texts.select("node", F.arrow_udf(_all_grams, "array<bigint>")("text").alias("grams")))
+    need = F.ceil(F.col("n") * PERCENT / 100).cast("int")
+    return (shared_columns(sets).groupBy("node").agg(F.array_sort(F.collect_list(F.struct("rows", "column"))).alias("shared"))
+            .join(sets.select("node", F.size("grams").alias("n")), "node").where(F.size("shared") >= need)
+            .select("node", "n", F.col("shared.column").alias("grams"), F.slice("shared", F.lit(1), F.size("shared") - need + 1).alias("rare")))
 
-def likely_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``pairs`` that share as many sampled n-grams as similar rows do."""
-    a, b = (rows.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-    need = F.least(F.lit(SHARED), F.ceil(F.greatest("n_a", "n_b") * PERCENT / 100))
-    return pairs.join(a, "a").join(b, "b").where(F.size(F.array_intersect("sketch_a", "sketch_b")) >= need).select("a", "b")
 
+def with_homes(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``home`` of each row, and the columns in which rows of several homes meet.
 
-def _with_links(labels: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The components after the similar ones of ``pairs`` are linked."""
-    compared = (likely_pairs(pairs, texts).join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-    links = staged(compared.where(are_similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
-    if links.isEmpty():
-        return labels
-    known = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return staged(connected_components(known.unionByName(links)))
+    A home is named by a frequent column among the rare ones of a row or of its neighbours.
+    """
+    columns = staged(rows.select("node", F.explode("rare").alias("c")).select("node", "c.*"))
+    home = columns.groupBy("node").agg(F.max(F.struct("rows", "column")).alias("home"))
+    for _ in range(SPREADS):
+        taken = columns.join(home, "node").groupBy("column").agg(F.max("home").alias("home"))
+        home = columns.join(taken, "column").groupBy("node").agg(F.max("home").alias("home"))
+    home = staged(home.select("node", F.xxhash64("home").alias("home")))
+    meeting = columns.join(home, "node").select("column", "node", "home")
+    several = meeting.groupBy("column").agg(F.min("home").alias("x"), F.max("home").alias("y")).where("x <> y")
+    return home, staged(meeting.join(several.select("column"), "column"))
+
+
+def unit_links(node: np.ndarray, n: np.ndarray, component: np.ndarray, visits: np.ndarray, member: np.ndarray,
+               at: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links between the rows that visit a unit and its members.
+
+    Of all links only those are returned that join two components.
+    """
+    label = component.copy()
+    if (label == label[0]).all():
+        return
+    _, code = np.unique(grams, return_inverse=True)
+    owner = np.repeat(np.arange(len(node)), np.diff(at))
+    inside = member[owner]
+    rows = owner[inside][np.argsort(code[inside], kind="stable")]
+    begin = np.concatenate([[0], np.cumsum(np.bincount(code[inside], minlength=code.max(initial=0) + 1))])
+    for i in np.flatnonzero(visits):
+        other = member & (label != label[i]) & (100 * np.minimum(n, n[i]) >= PERCENT * np.maximum(n, n[i]))
+        if not other.any():
+            continue
+        own = code[at[i]:at[i + 1]]
+        many = begin[own + 1] - begin[own]
+        entries = np.repeat(begin[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        both = np.bincount(rows[entries], minlength=len(node))
+        near = np.flatnonzero(other & (both > 0) & (100 * both >= PERCENT * (n + n[i] - both)))
+        joined, first = np.unique(label[near], return_index=True)
+        yield from ((node[i], node[j]) for j in near[first])
+        label[np.isin(label, joined)] = label[i]
+
+
+def _task_links(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("unit").combine_chunks()
+    unit, node, n, component = (rows[c].to_numpy() for c in ("unit", "node", "n", "component"))
+    visits, member = (rows[c].to_numpy() > 0 for c in ("visits", "member"))
+    lists = rows["grams"].chunk(0)
+    at, grams = lists.offsets.to_numpy(), lists.values.to_numpy()
+    edges = np.flatnonzero(np.diff(unit, prepend=unit[0] - 1, append=unit[-1] + 1))
+    found = []
+    for x, y in zip(edges[:-1], edges[1:]):
+        found += unit_links(node[x:y], n[x:y], component[x:y], visits[x:y], member[x:y], at[x:y + 1] - at[x], grams[at[x]:at[y]])
+    pairs = np.array(found, np.int64).reshape(-1, 2)
+    return pa.Table.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=_PAIRS)
+
+
+def links(rows: DataFrame, members: DataFrame, visits: DataFrame) -> DataFrame:
+    """Links (a, b) between the ``visits`` to units and the units' ``members``.
+
+    Both give ``node``, ``weight`` and ``unit``. Visitors of a busy unit are dealt
+    over several tasks, each of which has all members.
+    """
+    tasks = visits.groupBy("unit").agg(F.ceil(F.sum("weight") / UNIT).cast("int").alias("tasks"))
+    zero, one = F.lit(0), F.lit(1)
+    dealt = staged(
+        visits.join(tasks, "unit").select("node", "weight", "unit", F.pmod(F.xxhash64("node"), "tasks").cast("int").alias("part"), one.alias("visits"), zero.alias("member"))
+        .unionByName(members.join(tasks, "unit").select("node", "weight", "unit", F.explode(F.sequence(zero, F.col("tasks") - 1)).alias("part"), zero.alias("visits"), one.alias("member")))
+        .groupBy("node", "unit", "part").agg(F.max("weight").alias("weight"), F.max("visits").alias("visits"), F.max("member").alias("member")))
+    total = dealt.agg(F.sum("weight")).first()[0] or 0
+    task = F.pmod(F.xxhash64("unit", "part"), F.lit(total // UNIT + 1))
+    return staged(dealt.drop("weight").join(rows.select("node", "n", "component", "grams"), "node").withColumn("unit", F.xxhash64("unit", "part"))
+                  .withColumn("task", task).groupBy("task").applyInArrow(_task_links, "a bigint, b bigint"))
+
+
+def _cut(rows: DataFrame, *group: str) -> DataFrame:
+    """``rows`` with the number of ``parts`` that each group is cut into, and a ``part``."""
+    sizes = rows.groupBy(*group).agg(F.ceil(F.sum("weight") / UNIT).alias("parts"))
+    return rows.join(sizes, list(group))
+
+
+def first_links(rows: DataFrame) -> DataFrame:
+    """Links within units, and between the hubs of a home and all its units."""
+    cut = staged(_cut(rows.select("node", "home", F.size("grams").alias("weight")), "home")
+                 .withColumn("unit", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))))
+    members = cut.select("node", "weight", "unit")
+    large = cut.where("parts > 1")
+    hubs = large.groupBy("home").agg(F.array(*[F.min_by(F.struct("node", "weight"), F.xxhash64("node", F.lit(i))) for i in range(HUBS)]).alias("hubs"))
+    visits = hubs.join(large.select("home", "unit").distinct(), "home").select("unit", F.explode("hubs").alias("hub")).select("hub.*", "unit")
+    return links(rows.withColumn("component", F.col("node")), members, members.unionByName(visits).distinct())
+
+
+def later_links(rows: DataFrame, meeting: DataFrame) -> DataFrame:
+    """Links that the first round can't have seen, from rows with their ``component``.
+
+    Large components have units of their own, so that they needn't meet themselves.
+    """
+    slim = rows.select("node", "home", "component", F.size("grams").alias("weight"))
+    large = _cut(slim, "home").withColumnRenamed("parts", "in_home")
+    sizes = large.groupBy("home", "component").agg((F.sum("weight") / UNIT).alias("units"))
+    large = large.join(sizes, ["home", "component"]).withColumn("own", F.when(F.col("units") >= 1, F.col("component")))
+    part = F.when(F.col("own").isNull(), F.pmod(F.xxhash64("component"), "in_home")).otherwise(F.pmod(F.xxhash64("node"), F.ceil("units")))
+    placed = staged(large.withColumn("unit", F.xxhash64("home", F.coalesce("own", F.lit(-1)), part)))
+    units = staged(placed.groupBy("home", "unit").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("in_home").alias("in_home")))
+    split, other = units.where("in_home > 1"), units.select("home", *[F.col(c).alias(f"other_{c}") for c in ("unit", "low", "high")])
+    one_component = (F.col("low") == F.col("other_high")) & (F.col("high") == F.col("other_low"))
+    within = (split.join(other, "home").where((F.col("unit") >= F.col("other_unit")) & ~one_component).select("unit", "other_unit")
+              .join(placed.select("unit", "node", "weight"), "unit").select("node", "weight", F.col("other_unit").alias("unit")))
+    homes = meeting.select("column", F.col("home").alias("other_home")).distinct()
+    away = (meeting.join(homes, "column").where("home > other_home").select("node", F.col("other_home").alias("home")).distinct()
+            .join(placed.select("node", "weight", "component"), "node").join(units, "home")
+            .where((F.col("component") != F.col("low")) | (F.col("component") != F.col("high"))).select("node", "weight", "unit"))
+    return links(rows, placed.select("node", "weight", "unit"), staged(within.unionByName(away)))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -182,28 +230,25 @@ def near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     are linked, repeated ids included; null ids name a component only where
     there is no other.
     """
-    spark = docs.sparkSession
     rows = staged(docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("content"),
-                              F.arrow_udf(_sketches, "struct<n:bigint,digest:binary,sketch:array<bigint>>")(docs[text]).alias("s"))
+                              F.arrow_udf(_heads, "struct<n:bigint,digest:binary,need:bigint,grams:array<bigint>>")(docs[text]).alias("s"))
                   .select("doc_id", "content", "s.*"))
     nodes = staged(rows.where("n > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.min("content").alias("content"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+        F.min("doc_id").alias("first_id"), F.min("content").alias("content"), F.first("need").alias("need"), F.first("grams").alias("grams"))
         .withColumn("node", F.monotonically_increasing_id()))
-    columns = staged(rare_columns(nodes))
-    wanted = nodes.join(columns.select("node").distinct(), "node", "left_semi").select("node", "content", "n", "sketch")
-    texts = staged(docs.select(F.xxhash64(docs[text]).alias("content"), docs[text].alias("text"))
-                   .join(wanted, "content").groupBy("node").agg(F.min("text").alias("text"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
-    columns = staged(in_blocks(columns, texts))
-    labels = spark.createDataFrame([], "node bigint, component bigint")
-    for hubs in HUBS:
-        members = _open_members(columns.where(F.col("rows") > FEW), labels)
-        if members.isEmpty():
-            break
-        labels = _with_links(labels, _open_pairs(*_hubs(members, hubs)), texts)
-    members = _open_members(columns, labels)
-    labels = _with_links(labels, _open_pairs(members, members), texts)
+    seen = shared_columns(nodes).groupBy("node").agg(F.count("*").alias("shared"))
+    wanted = nodes.select("node", "content", "need").join(seen, "node").where("shared >= need").select("node", "content")
+    texts = (docs.select(F.xxhash64(docs[text]).alias("content"), docs[text].alias("text"))
+             .join(wanted, "content").groupBy("node").agg(F.min("text").alias("text")))
+    left = staged(promising_rows(texts))
+    homes, meeting = with_homes(left)
+    left = left.drop("rare").join(homes, "node")
+    found = first_links(left)
+    labels = connected_components(found)
+    found = found.unionByName(later_links(left.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), meeting))
+    labels = connected_components(found)
     named = nodes.select("digest", "node", "first_id").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = named.join(smallest, "component").select("digest", "component_id")
-    return (rows.select("doc_id", "n", "digest").join(found, "digest", "left")
+    names = named.join(smallest, "component").select("digest", "component_id")
+    return (rows.select("doc_id", "n", "digest").join(names, "digest", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from estatelens.llm import ngram_join
 from estatelens.llm.components import connected_components
 from estatelens.llm.credential_scan import masked, scan_credentials
 from estatelens.llm.curve_packing import pack_documents
@@ -46,22 +47,50 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, None if i % 7 == 0 else f"s{i % 3}", "x", "y", 3) for i, t in texts.items()], SCHEMA)
 
 
-def test_near_duplicates(docs, texts):
+def near_duplicate_groups(texts):
+    """Size of each text's set of n-grams and its group, by comparing all pairs."""
     sets = {}
     for i, t in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets[i] = {tuple(w[k:k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} - {()}
     label = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and label[a] != label[b] and 100 * both >= 75 * len(sets[a] | sets[b]):
-                    label[a] = label[b] = min(label[a], label[b])
-        if all(label[label[i]] == label[i] for i in label):
-            break
+    for a in sets:
+        for b in sets:
+            both = len(sets[a] & sets[b])
+            if both and label[a] != label[b] and 100 * both >= 75 * len(sets[a] | sets[b]):
+                x, y = sorted((label[a], label[b]))
+                label = {i: x if c == y else c for i, c in label.items()}
+    return {i: (len(sets[i]), label[i]) for i in sets}
+
+
+def test_near_duplicates(docs, texts):
     got = {r[0]: tuple(r[1:]) for r in near_duplicates(docs, "doc_id", "text").collect()}
-    assert got == {i: (len(sets[i]), label[i]) for i in sets}
+    assert got == near_duplicate_groups(texts)
+
+
+def test_near_duplicates_over_many_units(docs, texts, monkeypatch):
+    """Groups cut into many units, and rows that keep to their own homes, lose no link."""
+    monkeypatch.setattr(ngram_join, "UNIT", 700)
+    monkeypatch.setattr(ngram_join, "HUBS", 1)
+    monkeypatch.setattr(ngram_join, "SPREADS", 0)
+    got = {r[0]: tuple(r[1:]) for r in near_duplicates(docs, "doc_id", "text").collect()}
+    assert got == near_duplicate_groups(texts)
+
+
+def test_first_look_finds_every_similar_pair():
+    """Rows at the bound share as many n-grams of smallest hash as asked for."""
+    rng = random.Random(3)
+    for n in range(1, 160):
+        for m in range(ngram_join.least_overlap(n), n + 1):
+            both = next(k for k in range(m + 1) if 100 * k >= 75 * (n + m - k))
+            values = rng.sample(range(10**6), n + m - both)
+            a, b = sorted(values[:n]), sorted(values[n - both:])
+            (x, need_a), (y, need_b) = ngram_join.first_look(n), ngram_join.first_look(m)
+            assert len(set(a[:x]) & set(b[:y])) >= max(need_a, need_b)
+
+
+def test_near_duplicates_of_no_rows(spark):
+    assert near_duplicates(spark.createDataFrame([], "doc_id long, text string"), "doc_id", "text").count() == 0
 
 
 def test_components_of_a_long_chain(spark):
