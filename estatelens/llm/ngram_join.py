@@ -76,11 +76,14 @@ def first_look(n: int) -> tuple[int, int]:
 
 def _heads(texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts)
-    looks = [first_look(len(x)) for x in sets]
     digest = [np.array([x.sum(dtype=np.uint64), wh.mix(x ^ np.uint64(len(x))).sum(dtype=np.uint64)]).tobytes() for x in sets]
     return pa.StructArray.from_arrays(
-        [pa.array([len(x) for x in sets], pa.int64()), pa.array(digest, pa.binary()), pa.array([k for _, k in looks], pa.int64()),
-         pa.array([x[:p].view(np.int64) for x, (p, _) in zip(sets, looks)], pa.list_(pa.int64()))], names=["n", "digest", "need", "grams"])
+        [pa.array([len(x) for x in sets], pa.int64()), pa.array(digest, pa.binary()),
+         pa.array([first_look(len(x))[1] for x in sets], pa.int64())], names=["n", "digest", "need"])
+
+
+def _first_grams(texts: pa.Array) -> pa.Array:
+    return pa.array([x[:first_look(len(x))[0]].view(np.int64) for x in shingle_sets(texts)], pa.list_(pa.int64()))
 
 
 def _all_grams(texts: pa.Array) -> pa.Array:
@@ -230,15 +233,18 @@ def near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     are linked, repeated ids included; null ids name a component only where
     there is no other.
     """
-    rows = staged(docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("content"),
-                              F.arrow_udf(_heads, "struct<n:bigint,digest:binary,need:bigint,grams:array<bigint>>")(docs[text]).alias("s"))
+    content = F.xxhash64(docs[text])
+    rows = staged(docs.select(docs[doc_id].alias("doc_id"), content.alias("content"),
+                              F.arrow_udf(_heads, "struct<n:bigint,digest:binary,need:bigint>")(docs[text]).alias("s"))
                   .select("doc_id", "content", "s.*"))
     nodes = staged(rows.where("n > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.min("content").alias("content"), F.first("need").alias("need"), F.first("grams").alias("grams"))
+        F.min("doc_id").alias("first_id"), F.min("content").alias("content"), F.first("need").alias("need"))
         .withColumn("node", F.monotonically_increasing_id()))
-    seen = shared_columns(nodes).groupBy("node").agg(F.count("*").alias("shared"))
-    wanted = nodes.select("node", "content", "need").join(seen, "node").where("shared >= need").select("node", "content")
-    texts = (docs.select(F.xxhash64(docs[text]).alias("content"), docs[text].alias("text"))
+    # Copies find each other here, which keeps one row too many at worst, and no n-gram has to be stored.
+    looks = docs.select(content.alias("node"), F.arrow_udf(_first_grams, "array<bigint>")(docs[text]).alias("grams"))
+    seen = shared_columns(looks).groupBy(F.col("node").alias("content")).agg(F.count("*").alias("shared"))
+    wanted = staged(nodes.join(seen, "content").where("shared >= need").select("node", "content"))
+    texts = (docs.select(content.alias("content"), docs[text].alias("text"))
              .join(wanted, "content").groupBy("node").agg(F.min("text").alias("text")))
     left = staged(promising_rows(texts))
     homes, meeting = with_homes(left)
