@@ -138,6 +138,12 @@ def test_mixture_meets_its_targets(docs, texts):
     assert sorted(mix.select("document.doc_id", "taken").collect()) == sorted((r["doc_id"], r["taken"]) for r in rows)
 
 
+def test_mixture_broadcasts_no_rows(docs, capsys):
+    mix_sources(docs, "text", "source", ["doc_id"]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [row#" in plan and plan.count("SortMergeJoin") == 2
+
+
 def test_shards_are_even_and_slots_gapless(docs, texts):
     for shards in (1, 16):
         slots: dict[int, list[int]] = {}
