@@ -15,7 +15,7 @@ from estatelens.llm.components import connected_components
 from estatelens.llm.credential_scan import masked, scan_credentials
 from estatelens.llm.curve_packing import pack_documents
 from estatelens.llm.hash_ring import assign_shards
-from estatelens.llm.mixture import mix_sources
+from estatelens.llm.mixture import draw_slots, mix_sources
 from estatelens.llm.ngram_join import near_duplicates
 from estatelens.llm.norm_topk import top_products
 from estatelens.llm.queries import word_vocabulary
@@ -138,6 +138,17 @@ def test_mixture_meets_its_targets(docs, texts):
     assert sorted(mix.select("document.doc_id", "taken").collect()) == sorted((r["doc_id"], r["taken"]) for r in rows)
 
 
+def test_mixture_shards_draw_multinomial_counts(spark):
+    sources = spark.createDataFrame([("a", 1, 640_000, 640_000.0, 10_000), ("b", 2, 640_000, 1_280_000.0, 10_000), (None, 3, 6_400_000, 5_760_000.0, 100_000)],
+                                    "source string, rank int, source_size long, target double, blocks long")
+    slots = draw_slots(sources)
+    counts = slots.groupBy("shard").pivot("source", ["a", "b"]).count().join(slots.groupBy("shard").agg(F.count("*").alias("n")), "shard").collect()
+    assert [sum(r[s] for r in counts) for s in ("a", "b", "n")] == [10_000, 20_000, 120_000]
+    for source, share in (("a", 1 / 12), ("b", 1 / 6)):
+        spread = [(r[source] - share * r["n"]) ** 2 / (share * (1 - share) * r["n"]) for r in counts]
+        assert 0.3 < sum(spread) / len(spread) < 2.5
+
+
 def test_mixture_broadcasts_no_rows(docs, capsys):
     mix_sources(docs, "text", "source", ["doc_id"]).explain()
     plan = capsys.readouterr().out
