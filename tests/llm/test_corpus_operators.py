@@ -194,6 +194,13 @@ def test_top_products(spark):
     assert got == expected
 
 
+def test_top_products_broadcasts_no_vectors(spark, capsys):
+    table = spark.createDataFrame([(i, [i, 1]) for i in range(60)], "vec_id long, v array<long>")
+    top_products(table, "vec_id", F.col("v"), F.col("vec_id") % 20 == 0, 5).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [dim#" in plan and "BroadcastHashJoin" not in plan.split("SortMergeJoin")[0]
+
+
 def test_credentials(spark):
     # Credentials made up for the test.
     opaque, shared = "Ab3dEf6hIj9lMn2pQr5tUv8x", "Zz3dEf6hIj9lMn2pQr5tUv8x"
