@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,17 @@ def test_passage_in_most_texts_is_never_gathered(spark):
     assert spans[300] == [(0, 200_000)] and spans[301] == [(0, 2000)]
 
 
+def test_first_look_misses_no_shared_ngram(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COLUMN_BLOCK", 5000)  # several blocks of columns
+    sets = ngram_join.shingle_sets(pa.array(list(texts.values()), pa.string()))
+    first = {i: x[:ngram_join.first_look(len(x))[0]].tolist() for i, x in zip(texts, sets)}
+    rows = Counter(gram for grams in first.values() for gram in grams)
+    shared = {i: sum(rows[gram] > 1 for gram in grams) for i, grams in first.items()}
+    for parts in (1, 7):
+        found = ngram_join.shared_first_grams(docs.repartition(parts, "doc_id").select(F.col("doc_id").alias("content"), "text"))
+        assert {r["content"]: r["shared"] for r in found.collect()} == {i: n for i, n in shared.items() if n}
+
+
 def test_mixture_meets_its_targets(docs, texts):
     mix = mix_sources(docs, "text", "source", ["doc_id", "size"])
     rows = mix.select("document.doc_id", "size", "source_size", "target", "taken").collect()
