@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from estatelens.llm.curve_packing import encoder, hilbert_key
+from estatelens.llm.curve_packing import WordEncoder, encoder, hilbert_key
 from estatelens.llm.line_quality import judge, line_fails
 from estatelens.llm.main_text import main_text
 from estatelens.llm.piece_counts import END, PieceCounter, counter
@@ -99,6 +99,17 @@ def test_ids_are_those_of_the_tokenizer():
     assert [np.frombuffer(x, encode.dtype).tolist() for x in encode(texts)] == expected
 
 
+def test_marked_and_accented_words_need_no_tokenizer_run(monkeypatch):
+    """Also capitals whose small form depends on their place keep their ids."""
+    encode = WordEncoder(word_vocabulary())
+    texts = ["aς aΣ Σ", "été*** Été, naïve&&& word%%% *** &&& %%% ,"]
+    expected = [x.ids for x in encode.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    runs = []
+    monkeypatch.setattr(encode, "_encode", lambda words, run=encode._encode: runs.extend(words) or run(words))
+    assert [np.frombuffer(x, encode.dtype).tolist() for x in encode(texts)] == expected
+    assert runs == ["aς", "aΣ", "Σ", "***", ",", "&&&", "%%%"]
+
+
 def test_hilbert_neighbours_touch():
     points = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = hilbert_key(points, 3)
