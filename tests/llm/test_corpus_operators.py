@@ -69,6 +69,14 @@ def test_near_duplicates(docs, texts):
     assert got == near_duplicate_groups(texts)
 
 
+def test_map_rules_out_most_rows_and_no_key(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    keys = rows.where("id % 50 = 0").select("key")
+    passed = {r["id"] for r in rows.where(ngram_join.maybe_among(keys, F.col("key"))).collect()}
+    assert passed >= set(range(0, 20_000, 50)) and len(passed) < 420
+    assert rows.where(ngram_join.maybe_among(keys.limit(0), F.col("key"))).isEmpty()
+
+
 def test_near_duplicates_over_many_units(docs, texts, monkeypatch):
     """Groups cut into many units, and rows that keep to their own homes, lose no link."""
     monkeypatch.setattr(ngram_join, "UNIT", 700)
