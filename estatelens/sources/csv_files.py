@@ -22,6 +22,9 @@ from estatelens.sources.manifest import header_columns
 CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
                "ignoreTrailingWhiteSpace": False}
 
+#: Most rows in one written file.
+ROWS_PER_FILE = 250_000
+
 MANIFEST = "dataset string, file_id string, file_name string, header array<string>, crlf boolean, landed_at timestamp"
 
 
@@ -52,14 +55,19 @@ def landed_csv_files(spark: SparkSession, folder: str, dataset: str) -> DataFram
     return spark.createDataFrame(rows, MANIFEST)
 
 
+def _text_of_files(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+    """All fields as they stand in the files; empty ones are null."""
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in columns)
+    literal = [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(literal, multiLine=True)
+
+
 def read_csv_files(spark: SparkSession, paths: list[str], columns: list[str], crlf: bool = False) -> DataFrame:
     """Rows of files that share a header, as text; missing values are null.
 
     With ``crlf``, the carriage return that ends a line is no part of its last field.
     """
-    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in columns)
-    literal = [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]
-    rows = spark.read.options(**CSV_OPTIONS).schema(schema).csv(literal, multiLine=True)
+    rows = _text_of_files(spark, paths, columns)
     if crlf and columns:
         rows = rows.withColumn(columns[-1], F.regexp_replace(rows[f"`{columns[-1]}`"], "\r\\z", ""))
     return rows.select(*[F.when(~is_missing(rows[f"`{c}`"]), rows[f"`{c}`"]).alias(c) for c in columns])
@@ -86,7 +94,8 @@ def union_csv_files(spark: SparkSession, files: list[dict], layout: list[str]) -
 def write_csv(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as headed CSV files in ``folder`` and read them back.
 
-    All text is quoted, so that every value comes back as it was.
+    All text is quoted, so that every value comes back as it was. Long parts are
+    split, as one task reads a whole file.
     """
-    df.write.options(**CSV_OPTIONS, quoteAll=True).csv(folder)
-    return read_csv_files(df.sparkSession, [folder], df.columns)
+    df.write.options(**CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    return _text_of_files(df.sparkSession, [folder], df.columns)

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from estatelens.plans import jobs
+from estatelens.sources import csv_files
 from estatelens.sources.csv_files import read_csv_files, write_csv
 
 ODD = ['a, "b"', "line\nbreak", "cr\r\nlf", "  outer  ", "007", "é", 'ends\\', '"', "\\", "a\rb", "#x", "'", "\ttab"]
@@ -52,3 +53,12 @@ def test_missing_files_and_columns(spark, scratch):
     with pytest.raises(KeyError):
         jobs.run_combine_csv(spark, scratch, "sold", f"{scratch}/out")
     assert read_csv_files(spark, [f"{scratch}/Sold_202401.csv"], ["City"]).count() == 1
+
+
+def test_written_text_comes_back(spark, scratch, monkeypatch):
+    """Also text that means a missing value elsewhere, and from parts that were split."""
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+    rows = [("1", "NA"), ("2", " null "), ("3", " "), ("4", None), ("5", "x")]
+    back = csv_files.write_csv(spark.createDataFrame(rows, "id string, v string").coalesce(1), f"{scratch}/csv")
+    assert sorted(map(tuple, back.collect())) == rows
+    assert len([f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]) == 3
